@@ -312,3 +312,41 @@ SELECT g.column_name, g.bin, a + g.bin * ((b - a) / 25.0) AS lower, a + (g.bin +
        CAST(coalesce(cnt, 0) AS BIGINT) AS count
 FROM g LEFT JOIN c ON g.column_name = c.column_name AND g.bin = c.bin
 """
+
+
+# --- The whole profiling job ----------------------------------------------------
+
+PROFILE_REPORTS = {
+    "schema_report": schema_report,
+    "missing_values": missing_values,
+    "describe": describe,
+    "label_distribution": label_distribution,
+    "cardinality": cardinality,
+    "high_cardinality": high_cardinality,
+    "capping_coverage": capping_coverage,
+    "histogram": histogram,
+    "ctr_by_hour": ctr_by_hour,
+    "ctr_by_day_part": ctr_by_day_part,
+    "ctr_by_category": ctr_by_category,
+    "records_by_day": records_by_day,
+    "correlation_matrix": correlation_matrix,
+    "dataset_summary": dataset_summary,
+    "top_categories": top_categories,
+    "top_volume_ctr": top_volume_ctr,
+}
+
+
+def profile_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Runs every profiling report over the whole table and stores each as Parquet.
+
+    Returns one row per report with the number of rows it wrote.
+    """
+    from clickscope.plans.preparation import run_name
+    from clickscope.sources.storage import job_dir
+
+    out = job_dir(spark, "profile_impressions", run_name(table_dir))
+    written = []
+    for name, job in PROFILE_REPORTS.items():
+        job(spark, table_dir).write.mode("overwrite").parquet(f"{out}/{name}")
+        written.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    return spark.createDataFrame(written, "report string, rows bigint")
