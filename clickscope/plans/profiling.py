@@ -350,3 +350,48 @@ def profile_impressions(spark: SparkSession, table_dir: str) -> DataFrame:
         job(spark, table_dir).write.mode("overwrite").parquet(f"{out}/{name}")
         written.append((name, spark.read.parquet(f"{out}/{name}").count()))
     return spark.createDataFrame(written, "report string, rows bigint")
+
+
+_SPARK_TYPES = {c: ("tinyint" if c == "click" else "timestamp_ntz" if c == "received_at"
+                    else "int" if c in CODED_COLUMNS else "string") for c in _ALL_COLUMNS}
+
+SCHEMA_REPORT_SQL = f"""
+WITH m AS ({_union("SELECT '{c}' AS column_name, count(*) - count(\"{c}\") AS miss, count(*) AS n, count(DISTINCT \"{c}\") AS d FROM ad_impressions", _ALL_COLUMNS)}),
+t AS (SELECT * FROM (VALUES {", ".join(f"('{c}', '{t}')" for c, t in _SPARK_TYPES.items())}) v(column_name, dtype)),
+r AS (SELECT m.column_name, t.dtype, CAST(miss AS BIGINT) AS missing_values,
+             CASE WHEN n > 0 THEN round_even(miss / n, 4) ELSE 0.0 END AS missing_rate, CAST(d AS BIGINT) AS n_unique
+      FROM m JOIN t USING (column_name))
+SELECT *, CAST(row_number() OVER (ORDER BY missing_rate DESC, n_unique DESC, column_name) AS INTEGER) AS rank FROM r
+"""
+
+_INTS = ("click",) + CODED_COLUMNS
+_TEXTS = tuple(c for c in _ALL_COLUMNS if _SPARK_TYPES[c] == "string")
+
+DESCRIBE_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT '{c}' AS column_name, count("{c}") AS count, avg("{c}") AS mean, stddev_samp("{c}") AS std,
+       CAST(min("{c}") AS DOUBLE) AS min, quantile_cont("{c}", 0.25) AS p25, quantile_cont("{c}", 0.5) AS p50,
+       quantile_cont("{c}", 0.75) AS p75, CAST(max("{c}") AS DOUBLE) AS max,
+       CAST(NULL AS BIGINT) AS n_unique, CAST(NULL AS VARCHAR) AS top, CAST(NULL AS BIGINT) AS freq
+FROM ad_impressions""" for c in _INTS]
+    + [f"""SELECT '{c}', count("{c}"), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN count("{c}") > 0 THEN count(DISTINCT "{c}") END,
+       (SELECT v FROM (SELECT "{c}" AS v, count(*) AS k FROM ad_impressions WHERE "{c}" IS NOT NULL GROUP BY 1) ORDER BY k DESC, v LIMIT 1),
+       (SELECT max(k) FROM (SELECT count(*) AS k FROM ad_impressions WHERE "{c}" IS NOT NULL GROUP BY "{c}"))
+FROM ad_impressions""" for c in _TEXTS]
+    + ["""SELECT 'received_at', count(received_at), NULL, NULL, NULL, NULL, NULL, NULL, NULL,
+       CASE WHEN count(received_at) > 0 THEN count(DISTINCT received_at) END, NULL, NULL FROM ad_impressions"""]
+)
+
+CAPPING_COVERAGE_SQL = f"""
+WITH l AS ({_union("SELECT '{c}' AS column_name, CAST(\"{c}\" AS VARCHAR) AS value FROM ad_impressions", MODEL_CATEGORICALS)}),
+c AS (SELECT column_name, value, count(*) AS cnt FROM l GROUP BY column_name, value),
+k AS (SELECT column_name, value FROM (SELECT column_name, value,
+        row_number() OVER (PARTITION BY column_name ORDER BY cnt DESC, value) AS rk FROM c WHERE value IS NOT NULL) WHERE rk <= 100),
+f AS (SELECT c.*, k.value IS NOT NULL AS kept FROM c LEFT JOIN k ON c.column_name = k.column_name AND c.value = k.value)
+SELECT column_name, CAST(count(value) AS BIGINT) AS n_unique,
+       CAST(count(*) FILTER (WHERE kept AND value <> 'OTHER')
+            + CASE WHEN sum(CASE WHEN NOT kept OR value = 'OTHER' THEN cnt ELSE 0 END) > 0 THEN 1 ELSE 0 END AS BIGINT) AS n_unique_capped,
+       CAST(sum(CASE WHEN NOT kept OR value = 'OTHER' THEN cnt ELSE 0 END) AS BIGINT) AS other_rows,
+       sum(CASE WHEN NOT kept OR value = 'OTHER' THEN cnt ELSE 0 END) / sum(cnt) AS other_share
+FROM f GROUP BY column_name
+"""

@@ -22,6 +22,9 @@ CASES = [
     (J.heavy_devices, J.HEAVY_DEVICES_SQL),
     (J.correlation_matrix, J.CORRELATION_MATRIX_SQL),
     (J.histogram, J.HISTOGRAM_SQL),
+    (J.schema_report, J.SCHEMA_REPORT_SQL),
+    (J.describe, J.DESCRIBE_SQL),
+    (J.capping_coverage, J.CAPPING_COVERAGE_SQL),
 ]
 
 
@@ -48,3 +51,27 @@ def test_schema_report_matches_columns(spark, sf001):
     assert report["device_model"]["missing_values"] == rows[0][1]
     ranks = sorted(r["rank"] for r in report.values())
     assert ranks == list(range(1, len(report) + 1))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sketch_estimates_are_within_bounds(spark, data_root, folder):
+    table_dir = f"{data_root}/{folder}"
+    names, rows = duck_rows(J.CAPPING_COVERAGE_SQL, table_dir)
+    exact = {r[0]: r for r in rows}
+    _, counts = duck_rows(J.CARDINALITY_SQL, table_dir)
+    distinct = {r[0]: r[1] for r in counts}
+    for r in J.high_cardinality(spark, table_dir).collect():
+        n = distinct[r["column_name"]]
+        assert abs(r["approx_unique"] - n) <= 0.15 * n
+        assert r["approx_unique_capped"] == exact[r["column_name"]][2]
+        if abs(n - 100) > 15:
+            assert r["is_high"] == (n > 100)
+
+
+def test_sketch_quartiles_are_within_one_percent(spark, sf001):
+    _, rows = duck_rows("SELECT count(C14), quantile_cont(C14, 0.5) FROM ad_impressions", sf001)
+    approx = {r["column_name"]: r for r in J.approx_describe(spark, sf001).collect()}["C14"]
+    _, below = duck_rows(f"SELECT count(*) FROM ad_impressions WHERE C14 < {approx['p50']}", sf001)
+    _, upto = duck_rows(f"SELECT count(*) FROM ad_impressions WHERE C14 <= {approx['p50']}", sf001)
+    pos = 0.5 * (rows[0][0] - 1)
+    assert below[0][0] - 0.01 * rows[0][0] <= pos <= upto[0][0] + 0.01 * rows[0][0]
