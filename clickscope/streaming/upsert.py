@@ -26,8 +26,8 @@ def day_counts(impressions: DataFrame, day: dt.date, columns=TARGET_ENCODED) ->
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
     rows = impressions.where(
-        (F.col("received_at") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("received_at") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("received_at") >= F.expr(f"TIMESTAMP_NTZ '{start.isoformat(sep=' ')}'"))
+        & (F.col("received_at") < F.expr(f"TIMESTAMP_NTZ '{end.isoformat(sep=' ')}'"))
         & F.col("click").isin(0, 1)
     )
     text = one_copy_per_key(rows).select("click", *[as_text(c).alias(c) for c in columns])
