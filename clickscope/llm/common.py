@@ -22,10 +22,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_each(text: Column, characters: str, by: str = "") -> Column:
+    """``text`` with each of ``characters`` replaced. Much faster than ``translate`` where they are rare."""
+    for c in characters:
+        text = F.replace(text, F.lit(c), F.lit(by))
+    return text
+
+
 def word_array(text: Column) -> Column:
     """The words of ``text``: runs of characters other than ASCII white space. Null has none."""
-    blanks = F.translate(F.coalesce(text, F.lit("")), WHITE, " " * len(WHITE))
-    return F.array_remove(F.split(blanks, " "), "")
+    return F.array_remove(F.split(replace_each(F.coalesce(text, F.lit("")), WHITE, " "), " "), "")
 
 
 def unit_hash(*parts: Column) -> Column:
