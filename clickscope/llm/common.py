@@ -9,7 +9,7 @@ from clickscope.sources.storage import job_dir
 
 # ASCII white space other than the blank; words are runs of anything else.
 WHITE = "\t\n\x0b\x0c\r"
-ROWS_PER_RANGE = 16_384
+ROWS_PER_RANGE = 4_096
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
