@@ -10,6 +10,8 @@ from clickscope.sources.storage import job_dir
 # ASCII white space other than the blank; words are runs of anything else.
 WHITE = "\t\n\x0b\x0c\r"
 ROWS_PER_RANGE = 4_096
+# Numbers that may be sent to every executor, 64 MB.
+SMALL = 8_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def attach(rows: DataFrame, other: DataFrame, how: str, weight: Column | None = None) -> DataFrame:
+    """``rows`` joined with ``other`` on ``doc_id``, without moving texts if ``other`` is small.
+
+    ``weight`` is how many numbers a row of ``other`` holds. Up to ``SMALL`` of them in all travel to the rows;
+    beyond that both sides are shuffled.
+    """
+    size = other.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+    return rows.join(F.broadcast(other) if size <= SMALL else other, "doc_id", how)
+
+
 def replace_each(text: Column, characters: str, by: str = "") -> Column:
     """``text`` with each of ``characters`` replaced. Much faster than ``translate`` where they are rare."""
     for c in characters:

@@ -13,10 +13,12 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickscope.llm.common import attach, stored
 from clickscope.sources.tables import read_table
 
 PHRASE_WORDS = 10
@@ -271,6 +273,40 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BENC
     return spans.select("doc_id", "n_words", "items", F.col("spans.s").alias("starts"), F.col("spans.e").alias("ends"))
 
 
+def cut_words(text: str, starts: list[int], ends: list[int]) -> str:
+    """``text`` without the given spans of words; each leaves a blank."""
+    words = [m.span() for m in WORD.finditer(text.translate({c: c + 32 for c in range(65, 91)}))]
+    kept, at = [], 0
+    for start, end in zip(starts, ends):
+        kept.append(text[at:words[start][0]])
+        at = words[end - 1][1]
+    return " ".join([*kept, text[at:]])
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs``, all columns, with benchmark passages cut out of the texts.
+
+    Documents without one stay as they are, and those of which no word is left are dropped. A column ``n_chars``
+    is set to the new length where the text changes.
+    """
+    hits = stored(find_passages(docs, benchmark).where(F.size("starts") > 0).select(
+        "doc_id", F.struct("starts", "ends").alias("passages_")).dropDuplicates(["doc_id"]), "benchmark_passages")
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if s is None else cut_words(t, s.tolist(), e.tolist())
+                          for t, s, e in zip(text, starts, ends)], dtype=object)
+
+    marked = attach(docs, hits, "left", F.size("passages_.starts") * 2)
+    # Only texts with a passage leave the JVM.
+    hit = F.col("passages_").isNotNull()
+    marked = marked.withColumn("cut_", cut(F.when(hit, F.col("text")), "passages_.starts", "passages_.ends"))
+    changed = {"text": F.coalesce("cut_", "text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.when(hit, F.length("cut_")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return marked.where(~hit | F.col("cut_").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")).withColumns(changed).select(*docs.columns)
+
+
 def search_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """How much of each document stands in the benchmark, and in which items."""
     found = find_passages(read_table(spark, table_dir, "documents"), read_table(spark, table_dir, "benchmark"))

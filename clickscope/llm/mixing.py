@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import running_total, stored, unit_hash, word_array
+from clickscope.llm.common import attach, running_total, stored, unit_hash, word_array
 from clickscope.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -84,6 +84,25 @@ def mix_sources(docs: DataFrame) -> DataFrame:
     ).orderBy(F.get("passes", F.lit(0))["position"].asc_nulls_last(), "doc_id")
 
 
+def training_order(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, as a training run reads them: once per use and sorted by position.
+
+    Where a use takes only part of a document, its text is cut after that many words; a column ``n_chars`` is set
+    to the new length.
+    """
+    uses = stored(mix_sources(docs).where(F.size("passes") > 0).select(
+        "doc_id", "size", "passes").dropDuplicates(["doc_id"]), "mix_uses")
+    rows = attach(docs, uses.select("doc_id", F.struct("size", "passes").alias("uses_")), "inner",
+                  F.size("uses_.passes") * 2 + 1).withColumn("use_", F.explode("uses_.passes"))
+    cut = F.col("use_.words") < F.col("uses_.size")
+    text = F.array_join(F.slice(word_array(F.col("text")), 1, F.col("use_.words").cast("int")), " ")
+    rows = rows.withColumn("text", F.when(cut, text).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        rows = rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(
+            docs.schema["n_chars"].dataType))
+    return rows.orderBy("use_.position").select(*docs.columns)
+
+
 def mix_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """How many words of each document a mix of all sources takes, and when in training it comes first."""
     return mix_sources(read_table(spark, table_dir, "documents")).select(

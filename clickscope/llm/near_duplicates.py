@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import stored
+from clickscope.llm.common import attach, stored
 from clickscope.llm.graph import components
 from clickscope.llm.hashing import mixed, shared_keys, window_hashes, word_hashes
 from clickscope.sources.tables import read_table
@@ -29,7 +29,6 @@ from clickscope.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT = 40
-BROADCAST_ROWS = 1_000_000
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -65,14 +64,6 @@ def signatures(size: int, counts: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.concatenate((keys[:few], mixed(front[:-1] * np.uint64(3) + mixed(front[1:]))))
 
 
-def only_these(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """``rows`` whose ``doc_id`` is in ``ids`` (or is not, with ``left_anti``).
-
-    Ids travel to the rows if there are at most ``BROADCAST_ROWS`` of them; beyond that both sides are shuffled.
-    """
-    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "doc_id", how)
-
-
 def _shingle_sets(docs: DataFrame) -> DataFrame:
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -169,7 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles"), F.max("shared").alias("shared"))
     classes = stored(classes, "shingle_classes")
     able = classes.where(F.col("shared") * 100 >= F.col("n_shingles") * PERCENT).select("doc_id")
-    sets = stored(_shingle_sets(only_these(docs.select("doc_id", "text"), able)), "shingle_sets")
+    sets = stored(_shingle_sets(attach(docs.select("doc_id", "text"), able, "left_semi")), "shingle_sets")
     groups = link_sets(sets)
     placed = classes.join(groups, classes["doc_id"] == groups["node"], "left").select(
         *[F.col(n).alias(f"of_{n}") for n in name], F.coalesce("component", "doc_id").alias("component_id"))
@@ -177,6 +168,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, that are the first of their group of near duplicates."""
+    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
+    return attach(docs, stored(dropped, "near_duplicates"), "left_anti").select(*docs.columns)
+
+
 def group_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """The group of near duplicates of every document."""
     return near_duplicates(read_table(spark, table_dir, "documents"))

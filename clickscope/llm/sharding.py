@@ -126,6 +126,10 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
 
 def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents in 40 shards of equal row counts."""
-    return assign_shards(read_table(spark, table_dir, "documents")).select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
-        F.lit(None).cast("int").alias("grown_shard"))
+    return with_law(assign_shards(read_table(spark, table_dir, "documents")))
+
+
+def with_law(assigned: DataFrame) -> DataFrame:
+    """Names the law that the assignment keeps; where rows go with one more shard depends on all of them."""
+    return assigned.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                           F.lit(None).cast("int").alias("grown_shard"))
