@@ -64,7 +64,7 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[bytes], tuple[np.ndarray, li
 
     ``keys_of`` gives a text's distinct 64-bit keys and one number for each of ``notes``. The result has one row
     per document: ``doc_id``, the notes as long columns, and ``shared``, which is the number of shared keys if
-    ``count_only``, else their places in the array of keys. Among keys that differ, about one in a thousand is
+    ``count_only``, else their places in the array of keys as first and end place of each unbroken stretch. Among keys that differ, about one in a thousand is
     reported as well, never the other way round, so callers confirm what they find.
 
     Tasks compare their own texts first and send each key once per block, packed in 32 bits and its range. A key
@@ -152,9 +152,14 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[bytes], tuple[np.ndarray, li
             columns["shared"] = np.bincount(tags, minlength=len(about))
         else:
             ends = np.cumsum(about[:, -1])
-            cut = np.searchsorted(tags, np.concatenate(([0], ends)))
-            places = tags - np.repeat(ends - about[:, -1], np.diff(cut))
-            columns["shared"] = pa.ListArray.from_arrays(cut.astype(np.int32), places)
+            broken = np.diff(tags) != 1
+            cut = np.searchsorted(tags, ends[:-1])
+            broken[cut[(cut > 0) & (cut < len(tags))] - 1] = True
+            first = tags[np.concatenate(([True], broken))] if len(tags) else tags
+            end = tags[np.concatenate((broken, [True]))] + 1 if len(tags) else tags
+            cut = np.searchsorted(first, np.concatenate(([0], ends)))
+            places = np.stack((first, end), axis=1) - np.repeat(ends - about[:, -1], np.diff(cut))[:, None]
+            columns["shared"] = pa.ListArray.from_arrays((cut * 2).astype(np.int32), places.ravel())
         return pa.table(columns)
 
     result_type = pa.schema([("block", pa.int64()), ("tags", pa.binary()), ("texts", pa.binary())])

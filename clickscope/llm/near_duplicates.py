@@ -18,7 +18,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import attach, stored
@@ -28,7 +28,9 @@ from clickscope.sources.tables import read_table
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-FREQUENT = 40
+FREQUENT = 20
+LEADER_TURNS = 2
+SKETCH_WORDS = 16
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -77,7 +79,11 @@ def _shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def _index(sets: DataFrame) -> DataFrame:
-    """``signature, doc_id, size`` for all entries that at least two sets have."""
+    """``signature, doc_id, central, sketch`` for all entries that at least two sets have.
+
+    ``central`` is the mean number of sets that have a shingle of this one. In a group of edited copies it is
+    highest for the original, which is closer to each copy than the copies are to each other.
+    """
     members = sets.select("doc_id", "size", F.explode("keys").alias("key"))
     counts = members.groupBy("key").agg(F.count("*").alias("sets")).where("sets > 1")
     known = members.join(counts, "key").groupBy("doc_id", "size").agg(
@@ -85,17 +91,28 @@ def _index(sets: DataFrame) -> DataFrame:
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
+            found, central, alone, odd = [], [], [], []
             for size, keys in zip(batch.column("size").to_pylist(), batch.column("keys")):
                 found.append(signatures(size, keys.values.field("sets").to_numpy(),
                                         keys.values.field("key").to_numpy().view(np.uint64)).view(np.int64))
+                central.append(keys.values.field("sets").to_numpy().sum() / size)
+                alone.append(size - len(keys.values))
+                odd.append(parities(keys.values.field("key").to_numpy().view(np.uint64)))
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("size"), pa.array(found, pa.list_(pa.int64()))],
-                ["doc_id", "size", "signatures"])
-
-    entries = known.mapInArrow(choose, "doc_id long, size long, signatures array<long>").select(
-        F.explode(F.array_distinct("signatures")).alias("signature"), "doc_id", "size")
-    return stored(entries, "shingle_index")
+                batch.column("doc_id"), batch.column("size"), pa.array(central), pa.array(alone, pa.int64()),
+                pa.array(odd, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))],
+                ["doc_id", "size", "central", "alone", "odd", "signatures"])
+
+    chosen = known.mapInArrow(
+        choose, "doc_id long, size long, central double, alone long, odd array<long>, signatures array<long>")
+    entries = chosen.select(F.explode(F.array_distinct("signatures")).alias("signature"), "doc_id", "central",
+                            F.struct("size", "alone", "odd").alias("sketch"))
+    entries = stored(entries, "shingle_entries")
+    # Entries with the same sets say the same; one of them is enough.
+    same = [F.sum(F.xxhash64(F.lit(k), "doc_id").cast("decimal(38,0)")).alias(f"sum{k}") for k in range(2)]
+    useful = entries.groupBy("signature").agg(F.count("*").alias("sets"), *same).where("sets > 1").groupBy(
+        "sets", "sum0", "sum1").agg(F.min("signature").alias("signature")).select("signature")
+    return stored(entries.join(useful, "signature"), "shingle_index")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -115,35 +132,63 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _close_sizes(one: str, other: str):
-    return F.least(one, other) * 100 >= F.greatest(one, other) * PERCENT
+def parities(keys: np.ndarray) -> np.ndarray:
+    """For each of 1,024 classes of shingles whether a set has an odd number of them, as 16 numbers."""
+    odd = np.bincount((keys & np.uint64(SKETCH_WORDS * 64 - 1)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
+def _may_link(one: str, other: str) -> Column:
+    """Whether two sketches leave room for a link.
+
+    Each class whose parities differ, and each shingle that no other set has, is a difference between the sets, so
+    there are at least as many as counted here. A link allows only a share of both sizes.
+    """
+    apart = F.col(f"{one}.alone") + F.col(f"{other}.alone")
+    for k in range(SKETCH_WORDS):
+        apart = apart + F.bit_count(F.get(f"{one}.odd", F.lit(k)).bitwiseXOR(F.get(f"{other}.odd", F.lit(k))))
+    return apart * (100 + PERCENT) <= (F.col(f"{one}.size") + F.col(f"{other}.size")) * (100 - PERCENT)
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
     """``node, component`` of all sets (``doc_id, size, keys``, no two equal) that are linked with another.
 
-    First every set is compared with a few leaders of each index entry it has. Most groups are then connected;
-    only sets that meet in an entry and are still apart are compared with each other.
+    In each of a few turns every set is compared with one leader of the index entries it has. That connects most
+    groups, however large, with one comparison per set. Only sets that meet in an entry, are still apart and have
+    sketches close enough for a link are then compared with each other.
     """
     index = _index(sets)
-    leaders = [F.min_by(F.struct("doc_id", "size"), F.xxhash64(F.lit(k), "doc_id")).alias(f"leader{k}") for k in range(3)]
-    chosen = index.groupBy("signature").agg(F.count("*").alias("members"), *leaders).where("members > 1")
-    met = index.join(chosen, "signature").select(
-        "doc_id", "size", F.explode(F.array_distinct(F.array("leader0", "leader1", "leader2"))).alias("leader"))
-    pairs = met.where((F.col("doc_id") != F.col("leader.doc_id")) & _close_sizes("size", "leader.size")).select(
-        F.greatest("doc_id", "leader.doc_id").alias("a"), F.least("doc_id", "leader.doc_id").alias("b")).distinct()
-    links = stored(_linked(pairs, sets), "near_links")
-    groups = components(links)
-    placed = index.join(groups, index["doc_id"] == groups["node"], "left").select(
-        "signature", "doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+    links = groups = None
+
+    def grouped() -> DataFrame:
+        if groups is None:
+            return index.withColumn("component", F.col("doc_id"))
+        return index.join(groups, index["doc_id"] == groups["node"], "left").select(
+            *index.columns, F.coalesce("component", "doc_id").alias("component"))
+
+    for turn in range(LEADER_TURNS):
+        rank = F.col("central") if turn == 0 else F.xxhash64(F.lit(turn), "doc_id").cast("double")
+        placed = stored(grouped().withColumn("rank", F.struct(rank.alias("by"), "doc_id")), "near_placed")
+        leaders = placed.groupBy("signature").agg(
+            F.max_by(F.struct("doc_id", "sketch", "component", "rank"), "rank").alias("leader"),
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+        met = placed.join(leaders, "signature").where(
+            (F.col("component") != F.col("leader.component")) & _may_link("sketch", "leader.sketch"))
+        pairs = met.groupBy("doc_id").agg(
+            F.max_by("leader.doc_id", "leader.rank").alias("leader")).select(
+            F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")).distinct()
+        found = _linked(pairs, sets)
+        links = stored(found if links is None else links.union(found), "near_links")
+        groups = components(links)
+    placed = grouped()
     apart = placed.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high").select("signature")
     open_ = stored(placed.join(apart, "signature"), "near_open")
-    other = open_.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "size", "component")])
+    other = open_.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("doc_id", "sketch", "component")])
     rest = open_.join(other, "signature").where(
-        (F.col("component") < F.col("other_component")) & _close_sizes("size", "other_size")).select(
+        (F.col("component") < F.col("other_component")) & _may_link("sketch", "other_sketch")).select(
         F.greatest("doc_id", "other_doc_id").alias("a"), F.least("doc_id", "other_doc_id").alias("b")).distinct()
-    more = stored(_linked(rest.join(pairs, ["a", "b"], "left_anti"), sets), "near_links")
+    more = stored(_linked(rest, sets), "near_links")
     return components(links.union(more)) if more.head(1) else groups
 
 

@@ -40,16 +40,29 @@ def named_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return place, runs[place]
 
 
+def in_order(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs in the order of the text, and the place there of each window's run."""
+    distinct, first, place = np.unique(runs, return_index=True, return_inverse=True)
+    order = np.argsort(first)
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    return distinct[order], rank[place]
+
+
 def _described(text: bytes) -> tuple[np.ndarray, list[int]]:
     words = word_hashes(text)
     name = np.frombuffer(blake2b(words.tobytes(), digest_size=16).digest(), np.int64)
-    return np.unique(named_runs(text)[1]), [len(words), *name.tolist()]
+    return in_order(named_runs(text)[1])[0], [len(words), *name.tolist()]
 
 
 def snippets(text: bytes, shared: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
     """Run hash, first word and words of each stretch of windows that name one of the ``shared`` runs."""
     place, runs = named_runs(text)
-    known = np.isin(runs, np.unique(runs)[shared])
+    distinct, rank = in_order(runs)
+    change = np.zeros(len(distinct) + 1, np.int64)
+    change[shared[::2]] += 1
+    change[shared[1::2]] -= 1
+    known = np.cumsum(change)[rank] > 0
     begins = np.flatnonzero(known & np.concatenate(([True], place[1:] != place[:-1])))
     ends = np.flatnonzero(known & np.concatenate((place[1:] != place[:-1], [True])))
     words = text.split()
@@ -98,7 +111,7 @@ def first_documents(snippets: list[bytes], lowest: list[int], highest: list[int]
 
 
 def _locate(snippets: DataFrame) -> DataFrame:
-    """``doc_id, start`` lists of windows that an earlier document has."""
+    """Per document the first and last starts (``begins, ends``) of stretches of windows an earlier one has."""
     distinct = snippets.groupBy("run", "words").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     shards = snippets.count() // SNIPPETS_PER_SHARD + 1
 
@@ -112,8 +125,12 @@ def _locate(snippets: DataFrame) -> DataFrame:
         located.where(F.exists("first", lambda d: d.isNotNull())), ["run", "name"])
     later = F.filter(F.transform("first", lambda d, i: F.when(d < F.col("doc_id"), F.col("start") + i)),
                      lambda s: s.isNotNull())
-    return places.select("doc_id", later.alias("starts")).where(F.size("starts") > 0).groupBy("doc_id").agg(
-        F.flatten(F.collect_list("starts")).alias("starts"))
+    starts = stored(places.select("doc_id", later.alias("starts")).where(F.size("starts") > 0).groupBy("doc_id").agg(
+        F.array_sort(F.flatten(F.collect_list("starts"))).alias("starts")), "window_starts")
+    return starts.select(
+        "doc_id",
+        F.filter("starts", lambda s, i: (i == 0) | (F.get("starts", i - 1) != s - 1)).alias("begins"),
+        F.filter("starts", lambda s, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) != s + 1)).alias("ends"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -133,23 +150,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         "doc_id", "shared", (F.col("doc_id") > F.col("original")).alias("is_copy")), "passage_copies")
     open_ = settled.where(~F.col("is_copy") & (F.size("shared") > 0)).select("doc_id", "shared").dropDuplicates(["doc_id"])
     cut = stored(_cut_snippets(attach(texts, open_, "inner", F.size("shared"))), "snippets")
-    starts = _locate(cut).select("doc_id", "starts", F.lit(False).alias("is_copy"))
-    copies = settled.where("is_copy").select("doc_id", F.array().cast("array<bigint>").alias("starts"), "is_copy").distinct()
+    starts = _locate(cut).select("doc_id", "begins", "ends", F.lit(False).alias("is_copy"))
+    none = F.array().cast("array<bigint>")
+    copies = settled.where("is_copy").select("doc_id", none.alias("begins"), none.alias("ends"), "is_copy").distinct()
     removed = stored(starts.union(copies), "repeated_windows")
 
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, gone, kept = [], [], []
-            for text, starts, copy in zip(batch.column("text").cast(pa.large_binary()), batch.column("starts"),
-                                          batch.column("is_copy").to_pylist()):
+            for text, begins, ends, copy in zip(batch.column("text").cast(pa.large_binary()), batch.column("begins"),
+                                                batch.column("ends"), batch.column("is_copy").to_pylist()):
                 words = (text.as_py() or b"").split()
                 sizes.append(len(words))
                 if copy:
                     words = []
-                elif starts.is_valid:
+                elif begins.is_valid:
                     change = np.zeros(len(words) + 1, np.int64)
-                    np.add.at(change, starts.values.to_numpy(), 1)
-                    np.add.at(change, starts.values.to_numpy() + WINDOW, -1)
+                    change[begins.values.to_numpy()] += 1
+                    np.subtract.at(change, ends.values.to_numpy() + WINDOW, 1)
                     words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
                 gone.append(sizes[-1] - len(words))
                 kept.append(b" ".join(words))
@@ -157,7 +175,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()),
                  pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return attach(texts, removed, "left", F.size("starts") + 1).select("doc_id", "text", "starts", "is_copy").mapInArrow(
+    return attach(texts, removed, "left", F.size("begins") * 2 + 1).select("doc_id", "text", "begins", "ends", "is_copy").mapInArrow(
         clean, "doc_id long, n_words long, n_removed long, kept string")
 
 
