@@ -267,6 +267,7 @@ def cross_fitted_target_encoding(
     by_fold = long.groupBy("column_name", "value", "__fold").agg(
         F.count(F.lit(1)).alias("nf"), F.sum("__y").alias("sf"))
     total = by_fold.groupBy("column_name", "value").agg(F.sum("nf").alias("nt"), F.sum("sf").alias("st"))
+    of = total.select(F.col("column_name").alias("__column"), F.col("value").alias("__value"), "nt", "st")
     y = F.col(label).cast("double")
     n_all = train.agg(F.count(F.lit(1))).scalar()
     s_all = train.agg(F.sum(y)).scalar()
@@ -278,7 +279,7 @@ def cross_fitted_target_encoding(
     g = g.withColumn("Vf", F.col("Mf") * (F.lit(1.0) - F.col("Mf")))
 
     oof = (
-        by_fold.join(total, ["column_name", "value"])
+        by_fold.join(of, (F.col("column_name") == F.col("__column")) & F.col("value").eqNullSafe(F.col("__value")))
         .join(F.broadcast(g), "__fold")
         .select("column_name", "value", "__fold",
                 _shrunk(F.col("nt") - F.col("nf"), F.col("st") - F.col("sf"), F.col("Mf"), F.col("Vf")).alias("enc"))

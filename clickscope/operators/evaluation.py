@@ -92,14 +92,20 @@ def roc_auc(pred: DataFrame, groups: Sequence[str], bits: int = DEFAULT_BUCKET_B
 
 
 def approx_roc_auc(pred: DataFrame, groups: Sequence[str], bins: int = 1000) -> DataFrame:
-    """AUC per group from at most ``bins`` fixed-width score bins; pairs inside one bin count half.
+    """AUC per group from at most ``bins`` score bins; pairs inside one bin count half.
 
-    One aggregation to ``groups x bins`` counts and a window over that small
-    table: no sort of the predictions at all. Groups with one class only are
-    left out.
+    Bins end at the group's own score quantiles, so each holds about as many
+    rows however closely scores are packed. One aggregation finds the ends, a
+    second one counts; predictions are never sorted. Groups with one class
+    only are left out.
     """
-    b = F.least(F.greatest(F.floor(F.col(SCORE) * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
-    counts = pred.groupBy(*groups, b.alias("__bin")).agg(
+    shares = F.array(*[F.lit(k / bins) for k in range(1, bins)])
+    ends = pred.groupBy(*groups).agg(F.percentile_approx(SCORE, shares, 20 * bins).alias("__ends"))
+    # The number of ends below the score, by halving: at most one row of ends per group is sent out.
+    steps = F.array(*[F.lit(2 ** k) for k in reversed(range(bins.bit_length()))])
+    b = F.aggregate(steps, F.lit(0), lambda low, step: F.when(
+        F.get("__ends", low + step - 1) < F.col(SCORE), low + step).otherwise(low))
+    counts = pred.join(F.broadcast(ends), list(groups)).groupBy(*groups, b.alias("__bin")).agg(
         F.count_if(F.col(TRUE) == 1).alias("pos"),
         F.count_if(F.col(TRUE) == 0).alias("neg"),
     )

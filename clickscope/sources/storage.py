@@ -37,6 +37,16 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder`` or ``file`` as the path's own file system says, or None if nothing is there."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    place = hadoop.Path(path)
+    system = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not system.exists(place):
+        return None
+    return "folder" if system.getFileStatus(place).isDirectory() else "file"
+
+
 def job_dir(spark: SparkSession, job: str, run: str | None = None) -> str:
     """A folder for one job's outputs under the shared folder.
 

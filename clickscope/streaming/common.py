@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.sources.storage import path_kind
+
 BATCH = "batch"
 
 
@@ -22,23 +22,25 @@ def landing_stream(spark: SparkSession, folder: str, table: str, schema: T.Struc
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path.removeprefix("file:")):
+    kind = path_kind(spark, path)
+    if kind is None:
+        raise FileNotFoundError(path)
+    if kind == "folder":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, by: Sequence[str] = ()) -> None:
     """Writes one batch's rows under ``path/batch=<id>``, replacing an earlier attempt of the same batch."""
-    df.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+    df.write.mode("overwrite").partitionBy(*by).parquet(f"{path}/{BATCH}={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """All batches written under ``path`` (with a ``batch`` column), or None before the first one."""
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
+    if path_kind(spark, path) is None:
         return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
 
 
 def unseen(batch_df: DataFrame, seen_path: str, batch_id: int, key: str = "id") -> DataFrame:
@@ -47,7 +49,8 @@ def unseen(batch_df: DataFrame, seen_path: str, batch_id: int, key: str = "id")
     The batch's own earlier attempt is ignored, so a replayed batch finds the
     same rows again.
     """
-    seen = read_batches(batch_df.sparkSession, seen_path)
+    key_type = T.StructType([batch_df.schema[key], T.StructField(BATCH, T.LongType())])
+    seen = read_batches(batch_df.sparkSession, seen_path, key_type)
     if seen is None:
         return batch_df
     earlier = seen.where(F.col(BATCH) != batch_id).select(key)

@@ -7,6 +7,7 @@ import logging
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clickscope.functions.time import event_timestamp
 from clickscope.operators import prepare as R
@@ -105,12 +106,13 @@ def score_stream(spark: SparkSession, landing: str, out: str, model: PipelineMod
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh = unseen(batch, f"{out}/predictions", batch_id)
         pred, bad = score_request_rows(fresh, model, model_name)
-        write_batch(pred, f"{out}/predictions", batch_id)
+        write_batch(pred, f"{out}/predictions", batch_id, ["model"])
         write_batch(bad, f"{out}/quarantine", batch_id)
 
     run_until_done(landing_stream(spark, landing, table, REQUEST_SCHEMA), handle, f"{out}/checkpoint",
                    f"score_{run_name(out)}")
-    pred = read_batches(spark, f"{out}/predictions")
+    schema = T.StructType.fromDDL("model string, id string, y_pred int, y_score double, batch bigint")
+    pred = read_batches(spark, f"{out}/predictions", schema)
     if pred is None:
         return spark.createDataFrame([], "model string, id string, y_pred int, y_score double")
     return pred.select("model", "id", "y_pred", "y_score")

@@ -2,8 +2,8 @@
 
 Each landing day's counts are stored as that day's contribution, keyed by
 (column, value); rerunning a day replaces its contribution instead of adding
-it again. The merged table is the sum of the stored contributions by key, so
-it always equals one aggregate over every day processed so far.
+it again. The merged table, one row per key, is stored as well. It is the sum
+of the contributions, so it always equals one aggregate over every day so far.
 """
 
 from __future__ import annotations
@@ -60,7 +60,9 @@ def upsert_category_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     store = job_dir(spark, "upsert_category_stats", run_name(table_dir))
     for day in landing_days(impressions):
         merge_day(impressions, day, store)
-    return merged(spark, store).select("column_name", "value", "impressions", "clicks", "ctr")
+    table = merged(spark, store).select("column_name", "value", "impressions", "clicks", "ctr")
+    table.write.mode("overwrite").parquet(f"{store}/merged")
+    return spark.read.schema(table.schema).parquet(f"{store}/merged")
 
 
 UPSERT_CATEGORY_STATS_SQL = "\nUNION ALL\n".join(
