@@ -29,7 +29,8 @@ from clickscope.sources.tables import read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 FREQUENT = 20
-LEADER_TURNS = 2
+# The first turn finds nearly all groups; each further one costs more than the comparisons it saves.
+LEADER_TURNS = 1
 SKETCH_WORDS = 16
 
 
@@ -153,7 +154,7 @@ def _may_link(one: str, other: str) -> Column:
 def link_sets(sets: DataFrame) -> DataFrame:
     """``node, component`` of all sets (``doc_id, size, keys``, no two equal) that are linked with another.
 
-    In each of a few turns every set is compared with one leader of the index entries it has. That connects most
+    In each turn every set is compared with one leader of the index entries it has. That connects most
     groups, however large, with one comparison per set. Only sets that meet in an entry, are still apart and have
     sketches close enough for a link are then compared with each other.
     """
