@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,3 +235,76 @@ def explanation_table(weights: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Every weight of each explanation, ranked by absolute weight (ties by feature)."""
     order = Window.partitionBy(*groups).orderBy(F.abs(F.col("weight")).desc(), F.col("feature").asc())
     return weights.select(*groups, F.row_number().over(order).cast("int").alias("rank"), "feature", "weight")
+
+
+def best_thresholds(pred: DataFrame, groups: Sequence[str], bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """``(groups, threshold)``: the score from which on predicting a click has the best F1; ties take the highest."""
+    counts = score_counts(pred.where(F.col(SCORE).isNotNull()), groups).withColumn(
+        "__b", F.lit((1 << bits) - 1) - unit_bucket(SCORE, bits))
+    above = running_totals(counts, groups, "__b", [F.col(SCORE).desc()], {"__tp": F.col("pos"), "__fp": F.col("neg")})
+    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("__P"))
+    f1 = _ratio(2 * F.col("__tp"), F.col("__tp") + F.col("__fp") + F.col("__P"))
+    return above.join(totals, list(groups)).groupBy(*groups).agg(
+        F.max(F.struct(f1.alias("f1"), F.col(SCORE).alias("at")))["at"].alias("threshold"))
+
+
+def _pool(group: pd.DataFrame) -> pd.DataFrame:
+    """Merges neighbouring blocks of scores until the click rate rises from each to the next.
+
+    ``block`` becomes the lowest score of the merged block, ``rows`` and ``clicks`` its totals. Rates are compared
+    as whole numbers, so the result is exact.
+    """
+    group = group.sort_values("low")
+    blocks: list[list] = []
+    for low, rows, clicks in zip(group["low"], group["rows"].tolist(), group["clicks"].tolist()):
+        blocks.append([low, rows, clicks, 1])
+        while len(blocks) > 1 and blocks[-2][2] * blocks[-1][1] >= blocks[-1][2] * blocks[-2][1]:
+            _, rows, clicks, parts = blocks.pop()
+            blocks[-1][1] += rows
+            blocks[-1][2] += clicks
+            blocks[-1][3] += parts
+    merged = pd.DataFrame(blocks, columns=["block", "rows", "clicks", "parts"])
+    merged = merged.loc[merged.index.repeat(merged["parts"])].reset_index(drop=True)
+    return group[["run_id", "low"]].reset_index(drop=True).join(merged[["block", "rows", "clicks"]])
+
+
+def calibrate(pred: DataFrame, range_rows: int = 100_000) -> DataFrame:
+    """Isotonic calibration: ``(run_id, y_score, rows, clicks, calibrated)`` per run and distinct score.
+
+    Score ranges of about ``range_rows`` distinct scores are solved first, then ranges 256 times as wide on the
+    blocks left, down to one range per run. Blocks merged inside a range stay merged in the whole solution, so the
+    last step only sees what a run's curve needs. Rows without a score or a label are left out.
+    """
+    counts = score_counts(pred.where(F.col(SCORE).isNotNull() & F.col(TRUE).isNotNull()), ["run_id"]).select(
+        "run_id", SCORE, (F.col("pos") + F.col("neg")).alias("rows"), F.col("pos").alias("clicks"))
+    blocks = counts.withColumnRenamed(SCORE, "low")
+    placed = counts.withColumn("__at", F.col(SCORE))
+    for b in range(-(-(counts.count() // range_rows).bit_length() // 8) * 8, -1, -8):
+        pooled = blocks.withColumn("__b", unit_bucket("low", b)).groupBy("run_id", "__b").applyInPandas(
+            _pool, "run_id long, low double, block double, rows long, clicks long")
+        moved = pooled.select("run_id", F.col("low").alias("__at"), F.col("block").alias("__to"))
+        placed = placed.join(moved, ["run_id", "__at"]).drop("__at").withColumnRenamed("__to", "__at")
+        blocks = pooled.select("run_id", F.col("block").alias("low"), "rows", "clicks").distinct()
+    rates = blocks.select("run_id", F.col("low").alias("__at"), (F.col("clicks") / F.col("rows")).alias("calibrated"))
+    return placed.join(rates, ["run_id", "__at"]).drop("__at")
+
+
+def distribution_shift(rows: DataFrame, base: DataFrame, groups: Sequence[str],
+                       bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """``(groups, score_shift)``: the largest gap between a group's and the base's cumulative score distributions.
+
+    The gap is largest at, or just before, one of the group's own scores. ``rows`` and ``base`` hold ``y_score``.
+    """
+    near = rows.select(*groups, SCORE).groupBy(*groups, SCORE).agg(F.count(F.lit(1)).alias("n"))
+    scores = base.groupBy(SCORE).agg(F.count(F.lit(1)).alias("m")).unionByName(
+        near.select(SCORE, F.lit(0).cast("long").alias("m"))).groupBy(SCORE).agg(F.sum("m").alias("m"))
+    below = running_totals(scores.withColumn("__b", unit_bucket(SCORE, bits)), [], "__b", [F.col(SCORE).asc()],
+                           {"m_upto": F.col("m")}).select(SCORE, "m", "m_upto")
+    upto = running_totals(near.withColumn("__b", unit_bucket(SCORE, bits)), groups, "__b", [F.col(SCORE).asc()],
+                          {"n_upto": F.col("n")})
+    sizes = near.groupBy(*groups).agg(F.sum("n").alias("n_all"))
+    m_all = base.agg(F.count(F.lit(1))).scalar()
+    at = F.abs(F.col("n_upto") / F.col("n_all") - F.try_divide(F.col("m_upto"), m_all))
+    before = F.abs((F.col("n_upto") - F.col("n")) / F.col("n_all") - F.try_divide(F.col("m_upto") - F.col("m"), m_all))
+    return upto.join(below, SCORE).join(sizes, list(groups)).groupBy(*groups).agg(
+        F.max(F.greatest(at, before)).alias("score_shift"))

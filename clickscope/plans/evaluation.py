@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickscope.functions.hashing import key_hash, salt
 from clickscope.operators import evaluation as E
 from clickscope.plans.preparation import run_name
 from clickscope.sources import csv as csv_source
@@ -105,6 +106,32 @@ def evaluate_runs(spark: SparkSession, table_dir: str) -> DataFrame:
     return csv_source.read_csv(spark, out, COMPARISON_SCHEMA)
 
 
+def tune_threshold(spark: SparkSession, table_dir: str, seed: int = 42) -> DataFrame:
+    """Per run the threshold with the best F1 on one half of the rows, and what it gains on the other half.
+
+    Halves are drawn by a seeded hash of the id. Runs for which one half is empty have only ``measured_rows``.
+    """
+    halves = scored(spark, table_dir).withColumn("__half", key_hash(salt(seed, "threshold"), "id") % 2)
+    chosen, rest = F.col("__half") == 0, F.col("__half") == 1
+    best = E.best_thresholds(halves.where(chosen), RUN)
+    rows = halves.where(rest).join(best, "run_id")
+    tuned = rows.withColumn("y_pred", (F.col("y_score") >= F.col("threshold")).cast("int"))
+    gained = E.with_rates(E.confusion_counts(tuned, RUN)).select("run_id", "precision", "recall", "f1")
+    default = E.with_rates(E.confusion_counts(rows, RUN)).select("run_id", F.col("f1").alias("default_f1"))
+    measured = halves.groupBy("run_id").agg(F.count_if(rest).alias("measured_rows"))
+    joined = measured.join(best, "run_id", "left").join(gained, "run_id", "left").join(default, "run_id", "left")
+    known = F.col("threshold").isNotNull() & (F.col("measured_rows") > 0)
+    return joined.select("run_id", F.when(known, F.col("threshold")).alias("threshold"), "measured_rows",
+                         *[F.when(known, F.col(c)).alias(c) for c in ("precision", "recall", "f1", "default_f1")])
+
+
+def calibrate_scores(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each run's scores mapped to click rates that never fall as the score rises; stored for use when bidding."""
+    out = f"{job_dir(spark, 'calibrate_scores', run_name(table_dir))}/mapping"
+    E.calibrate(scored(spark, table_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # --- Reference SQL ------------------------------------------------------------
 
 _SCORED = "(SELECT DISTINCT * FROM scored_impressions)"
@@ -225,3 +252,21 @@ SELECT w.run_id, m.model, m.track, w.rows, accuracy, precision, recall, f1, roc_
        true_negative, false_positive, false_negative, true_positive, m.fit_seconds, m.predict_seconds
 FROM w LEFT JOIN m USING (run_id)
 """
+
+TUNE_THRESHOLD_SQL = f"""
+WITH s AS (SELECT *, CAST(('0x' || substr(md5('42:threshold:' || id), 1, 15)) AS BIGINT) % 2 AS half FROM {_SCORED}),
+c AS (SELECT * FROM s WHERE half = 0),
+t AS (SELECT DISTINCT run_id, y_score AS t FROM c),
+f AS (SELECT t.run_id, t.t, 2.0 * count(*) FILTER (WHERE y_score >= t AND y_true = 1)
+             / (count(*) FILTER (WHERE y_score >= t) + count(*) FILTER (WHERE y_true = 1)) AS f1
+      FROM t JOIN c ON c.run_id = t.run_id GROUP BY t.run_id, t.t),
+b AS (SELECT run_id, t FROM f QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, t DESC) = 1),
+m AS (SELECT s.run_id, any_value(t) AS threshold, count(*) AS measured_rows,
+             count(*) FILTER (WHERE y_score >= t AND y_true = 1) AS tp, count(*) FILTER (WHERE y_score >= t) AS p,
+             count(*) FILTER (WHERE y_true = 1) AS y, count(*) FILTER (WHERE y_pred = 1 AND y_true = 1) AS dtp,
+             count(*) FILTER (WHERE y_pred = 1) AS dp
+      FROM s JOIN b USING (run_id) WHERE half = 1 GROUP BY s.run_id)
+SELECT run_id, threshold, measured_rows, coalesce(tp / nullif(p, 0), 0) AS precision, coalesce(tp / nullif(y, 0), 0) AS recall,
+       coalesce(2.0 * tp / nullif(p + y, 0), 0) AS f1, coalesce(2.0 * dtp / nullif(dp + y, 0), 0) AS default_f1
+FROM m
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickscope.functions.hashing import key_hash, salt
 from clickscope.operators import evaluation as E
 from clickscope.operators import explain as L
-from clickscope.plans.features import INDEXED_SLOT_NAMES, mixed_encode, modelling_rows
+from clickscope.plans.features import INDEXED_SLOT_NAMES, mixed_encode, modelling_rows, slot_columns
 from clickscope.plans.preparation import run_name
 from clickscope.plans.training import saved_model, training_rows
 from clickscope.sources.storage import job_dir
@@ -33,8 +33,8 @@ def explainer_background(spark: SparkSession, table_dir: str) -> DataFrame:
     wide, names = mixed_encode(rows, F.col("split") == "train")
     background = background_rows(wide.where(F.col("split") == "train"))
     aggs = []
-    for i, n in enumerate(names):
-        aggs += [F.avg(F.col(f"`{n}`")).alias(f"m{i}"), F.stddev_pop(F.col(f"`{n}`")).alias(f"s{i}")]
+    for i, slot in enumerate(slot_columns(names)):
+        aggs += [F.avg(slot).alias(f"m{i}"), F.stddev_pop(slot).alias(f"s{i}")]
     stats = background.agg(*aggs)
     out = [F.struct(F.lit(i).alias("slot"), F.lit(n).alias("slot_name"), F.col(f"m{i}").alias("mean"),
                     F.when(F.col(f"s{i}") > 0, F.col(f"s{i}")).otherwise(F.lit(1.0)).alias("scale"))

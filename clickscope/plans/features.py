@@ -183,7 +183,8 @@ def hybrid_features(spark: SparkSession, table_dir: str) -> DataFrame:
 def mixed_encode(rows: DataFrame, is_train: Column, seed: int = SEED) -> tuple[DataFrame, list[str]]:
     """Target, one-hot and scaled numeric slots of ``rows``, fitted on the rows where ``is_train``.
 
-    Returns ``(rows with id, split and one double column per slot, slot names)``.
+    Returns ``(rows with id, split, click and one double column per slot, slot names)``. Columns are named by
+    position (see :func:`slot_columns`), since values that differ only in case would clash as column names.
     """
     flagged = rows.withColumn("__train", is_train)
     train = flagged.where("__train")
@@ -192,21 +193,25 @@ def mixed_encode(rows: DataFrame, is_train: Column, seed: int = SEED) -> tuple[D
     onehot = X.InfrequentOneHot(inputCols=list(ONE_HOT_COLUMNS), minFrequency=20, maxCategories=100).fit(train)
     stds = X.sample_stds(train, NUMERIC_TIME_FEATURES)
     te_names = [f"target_enc__{c}" for c in TARGET_ENCODED]
-    oh_cols = onehot.indicator_columns(prefix="onehot__")
     oh_names = onehot.slot_names(prefix="onehot__")
     num_names = [f"num__{c}" for c in NUMERIC_TIME_FEATURES]
     scaled = X.scale_by_std(flagged, NUMERIC_TIME_FEATURES, stds)
-    body = scaled.select("id", "split", "click", *oh_cols,
-                         *[F.col(c).alias(f"num__{c}") for c in NUMERIC_TIME_FEATURES])
-    wide = body.join(te.select("id", *[F.col(c).alias(f"target_enc__{c}") for c in TARGET_ENCODED]), "id")
+    own = [*onehot.indicator_columns(), *[F.col(c) for c in NUMERIC_TIME_FEATURES]]
+    body = scaled.select("id", "split", "click", *[c.alias(f"slot_{i}") for i, c in enumerate(own, len(te_names))])
+    wide = body.join(te.select("id", *[F.col(c).alias(f"slot_{i}") for i, c in enumerate(TARGET_ENCODED)]), "id")
     return wide, [*te_names, *oh_names, *num_names]
 
 
+def slot_columns(names: Sequence[str]) -> list[Column]:
+    """The columns in which :func:`mixed_encode` keeps the slots of these names."""
+    return [F.col(f"slot_{i}") for i in range(len(names))]
+
+
 def mixed_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """The sample track's slots: target-encoded wide codes, one-hot narrow columns, scaled time features."""
     rows = modelling_rows(read_impressions(spark, table_dir))
     wide, names = mixed_encode(rows, F.col("split") == "train")
-    return long_slots(wide, [F.col(f"`{n}`") for n in names], names, ["id", "split"])
+    return long_slots(wide, slot_columns(names), names, ["id", "split"])
 
 
 # --- Stored lookups ---------------------------------------------------------------

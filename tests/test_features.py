@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickscope.operators import encoding as X
 from clickscope.plans import features as Fe
@@ -56,3 +57,17 @@ def test_capper_survives_save_and_load(spark, tmp_path):
     model.write().overwrite().save(str(tmp_path / "capper"))
     again = X.CategoryCapperModel.load(str(tmp_path / "capper"))
     assert again.kept() == {"x": ["a"]}
+
+
+def test_values_that_differ_only_in_case_have_their_own_slots(spark):
+    column = Fe.ONE_HOT_COLUMNS[0]
+    names = {*Fe.TARGET_ENCODED, *Fe.ONE_HOT_COLUMNS}
+    rows = spark.range(100).select(
+        F.col("id").cast("string"), (F.col("id") % 2).alias("click"), F.lit("train").alias("split"),
+        *[F.lit("x").alias(c) for c in names - {column}],
+        F.when(F.col("id") < 50, "ab").otherwise("AB").alias(column),
+        *[F.lit(1.0).alias(c) for c in Fe.NUMERIC_TIME_FEATURES])
+    wide, slots = Fe.mixed_encode(rows, F.lit(True))
+    sums = wide.agg(*[F.sum(c) for c in Fe.slot_columns(slots)]).first()
+    by_name = dict(zip(slots, sums))
+    assert by_name[f"onehot__{column}_ab"] == by_name[f"onehot__{column}_AB"] == 50
