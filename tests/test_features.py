@@ -71,3 +71,11 @@ def test_values_that_differ_only_in_case_have_their_own_slots(spark):
     sums = wide.agg(*[F.sum(c) for c in Fe.slot_columns(slots)]).first()
     by_name = dict(zip(slots, sums))
     assert by_name[f"onehot__{column}_ab"] == by_name[f"onehot__{column}_AB"] == 50
+
+
+def test_assembled_slots_are_the_category_indices(spark, sf0001):
+    slots = Fe.assemble_features(spark, sf0001).where(F.col("slot_name").isin(*Fe.LOW_CARDINALITY)).select(
+        "id", "slot_name", F.col("value").cast("long").alias("value")).distinct()
+    indices = Fe.index_categories(spark, sf0001).unpivot("id", list(Fe.LOW_CARDINALITY), "slot_name", "value").select(
+        "id", "slot_name", F.col("value").cast("long").alias("value")).distinct()
+    assert slots.count() > 0 and slots.exceptAll(indices).isEmpty() and indices.exceptAll(slots).isEmpty()
