@@ -64,8 +64,9 @@ def shared_keys(docs: DataFrame, keys_of: Callable[[bytes], tuple[np.ndarray, li
 
     ``keys_of`` gives a text's distinct 64-bit keys and one number for each of ``notes``. The result has one row
     per document: ``doc_id``, the notes as long columns, and ``shared``, which is the number of shared keys if
-    ``count_only``, else their places in the array of keys as first and end place of each unbroken stretch. Among keys that differ, about one in a thousand is
-    reported as well, never the other way round, so callers confirm what they find.
+    ``count_only``, else their places in the array of keys as first and end place of each unbroken stretch. Among
+    keys that differ, about one in a thousand is reported as well, never the other way round, so callers confirm what
+    they find.
 
     Tasks compare their own texts first and send each key once per block, packed in 32 bits and its range. A key
     that a third of all texts have thus costs one entry per block.
