@@ -11,6 +11,8 @@ byte instead of a walk through a tree.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,27 +68,66 @@ def contexts(data: np.ndarray, starts: np.ndarray, symbols: np.ndarray) -> np.nd
     return code
 
 
+def blocks(texts: pa.Array, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Context numbers of all bytes of ``texts``, in pieces of bounded size however long a text is.
+
+    With each piece come the places in it at which a text begins or goes on, and which texts those are.
+    """
+    data, ends = _flat(texts)
+    low = ends[0]
+    while low < ends[-1]:
+        high = min(low + BLOCK, ends[-1])
+        first = max(low - ORDER, ends[0])
+        inside = ends[:-1][(ends[:-1] >= first) & (ends[:-1] < high) & (ends[1:] > ends[:-1])]
+        codes = contexts(data[first:high], inside - first, symbols)[low - first:]
+        begins = np.concatenate(([low], inside[inside > low]))
+        yield codes, begins - low, np.searchsorted(ends, begins, "right") - 1
+        low = high
+
+
 def code_lengths(counts: np.ndarray) -> np.ndarray:
     """Bits for each symbol after each context of ``ORDER`` symbols, by partial matching with exclusion.
 
     ``counts`` has one axis per symbol, the oldest first. A context spends one escape count per distinct symbol
-    it has seen. What a longer context has seen is excluded in the shorter one.
+    it has seen. What a longer context has seen is excluded in the shorter one. Contexts are worked out by their
+    oldest symbol, which keeps the working memory far below the size of the result.
     """
-    bits = np.zeros(counts.shape)
-    open_ = np.ones(counts.shape, bool)
-    for order in range(ORDER, -1, -1):
-        level = counts.sum(axis=tuple(range(ORDER - order))) if order < ORDER else counts
-        level = np.broadcast_to(level, counts.shape)
-        left = np.where(open_, level, 0)
-        total, kinds = left.sum(-1, keepdims=True), (left > 0).sum(-1, keepdims=True)
-        seen = left > 0
-        with np.errstate(divide="ignore", invalid="ignore"):
-            hit = np.log2(total + kinds) - np.log2(left)
-            escape = np.where(total > 0, np.log2(total + kinds) - np.log2(kinds), 0.0)
-        bits += np.where(seen, hit, np.where(open_, escape, 0.0))
-        open_ = open_ & ~seen
-    remaining = open_.sum(-1, keepdims=True)
-    return bits + np.where(open_, np.log2(np.maximum(remaining, 1)), 0.0)
+    shorter = [counts.sum(axis=tuple(range(k))) for k in range(1, ORDER + 1)]
+    result = np.empty(counts.shape, np.float32)
+    for oldest, longest in enumerate(counts):
+        bits = np.zeros(longest.shape)
+        open_ = np.ones(longest.shape, bool)
+        for level in (longest, *shorter):
+            left = np.where(open_, level, 0)
+            seen = left > 0
+            total, kinds = left.sum(-1, keepdims=True), seen.sum(-1, keepdims=True)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                hit = np.log2(total + kinds) - np.log2(left)
+                escape = np.where(total > 0, np.log2(total + kinds) - np.log2(kinds), 0.0)
+            bits += np.where(seen, hit, np.where(open_, escape, 0.0))
+            open_ &= ~seen
+        remaining = open_.sum(-1, keepdims=True)
+        result[oldest] = bits + np.where(open_, np.log2(np.maximum(remaining, 1)), 0.0)
+    return result
+
+
+@dataclass
+class LanguageModels:
+    """Frozen counts of each language: pairs of context numbers and how often each occurred."""
+
+    languages: list[str]
+    symbols: np.ndarray
+    counts: list[tuple[np.ndarray, np.ndarray]]
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        """Code lengths per context and symbol, one column per language; each Python worker makes it once."""
+        table = np.empty((SYMBOLS ** (ORDER + 1), len(self.languages)), np.float32)
+        for column, (code, n) in enumerate(self.counts):
+            counts = np.zeros(len(table))
+            counts[code] = n
+            table[:, column] = code_lengths(counts.reshape((SYMBOLS,) * (ORDER + 1))).ravel()
+        return table
 
 
 def _training_texts(labelled: DataFrame, texts_per_language: int) -> DataFrame:
@@ -98,7 +139,7 @@ def _training_texts(labelled: DataFrame, texts_per_language: int) -> DataFrame:
         "lang", "text")
 
 
-def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict:
+def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels:
     """Models of the languages in ``labelled`` (columns ``doc_id, text, lang``).
 
     Rows with a null text or language teach nothing. Counting runs in Spark tasks; the driver receives the summed
@@ -120,64 +161,41 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
 
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, ends = _flat(batch.column("text"))
-            begin, end = ends[:-1], ends[1:]
-            full = begin < end
-            codes = contexts(data[ends[0]:ends[-1]], (begin - ends[0])[full], symbols)
-            langs = np.repeat(np.array(batch.column("lang").to_pylist(), object), end - begin)
-            for lang in set(batch.column("lang").to_pylist()):
-                found, n = np.unique(codes[langs == lang], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"lang": [lang] * len(found), "code": found, "n": n})
+            names, spoken = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
+            for codes, begins, owners in blocks(batch.column("text"), symbols):
+                codes += np.repeat(spoken[owners], np.diff(np.append(begins, len(codes)))) * SYMBOLS ** (ORDER + 1)
+                found, n = np.unique(codes, return_counts=True)
+                lang, code = np.divmod(found, SYMBOLS ** (ORDER + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(names[lang], pa.string()), pa.array(code), pa.array(n)], names=["lang", "code", "n"])
 
     summed = sample.mapInArrow(count_contexts, "lang string, code long, n long").groupBy("lang", "code").agg(
         F.sum("n").alias("n")).toArrow()
     languages = sorted(set(summed["lang"].to_pylist()))
     where = np.array([languages.index(x) for x in summed["lang"].to_pylist()], np.int64)
     code, n = summed["code"].to_numpy(), summed["n"].to_numpy()
-    return {"languages": languages, "symbols": symbols,
-            "counts": [(code[where == k], n[where == k]) for k in range(len(languages))]}
-
-
-def unfold(model: dict) -> np.ndarray:
-    """Code lengths per context and symbol, one column per language."""
-    tables = []
-    for code, n in model["counts"]:
-        counts = np.zeros(SYMBOLS ** (ORDER + 1))
-        counts[code] = n
-        tables.append(code_lengths(counts.reshape((SYMBOLS,) * (ORDER + 1))).astype(np.float32).ravel())
-    return np.stack(tables, axis=1)
+    return LanguageModels(languages, symbols, [(code[where == k], n[where == k]) for k in range(len(languages))])
 
 
-def text_bits(texts: pa.Array, symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Bits that each language needs for each whole text, in blocks of bounded size."""
-    data, ends = _flat(texts)
-    bits = np.zeros((len(texts), table.shape[1]))
-    low = ends[0]
-    while low < ends[-1]:
-        high = min(low + BLOCK, ends[-1])
-        first = max(low - ORDER, ends[0])
-        inside = ends[:-1][(ends[:-1] >= first) & (ends[:-1] < high) & (ends[1:] > ends[:-1])]
-        codes = contexts(data[first:high], inside - first, symbols)[low - first:]
-        owner_first = np.searchsorted(ends, low, "right") - 1
-        begins = np.concatenate(([low], inside[inside > low]))
-        owners = np.concatenate(([owner_first], np.searchsorted(ends, begins[1:], "right") - 1))
-        bits[owners] += np.add.reduceat(table[codes], begins - low, axis=0, dtype=np.float64)
-        low = high
+def text_bits(texts: pa.Array, model: LanguageModels) -> np.ndarray:
+    """Bits that each language needs for each whole text."""
+    bits = np.zeros((len(texts), len(model.languages)))
+    for codes, begins, owners in blocks(texts, model.symbols):
+        bits[owners] += np.add.reduceat(model.table[codes], begins, axis=0, dtype=np.float64)
     return bits
 
 
-def predict_languages(docs: DataFrame, model: dict) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModels) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` to all columns of ``docs``, replacing columns of these names.
 
     ``score`` is the winner's share if each language is weighted by 2 to the minus its code length. Texts that are
     null or have no letter, and all texts when no language was learned, get ``und`` and 0.
     """
     rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    languages = np.array([*model["languages"], UNKNOWN], object)
+    languages = np.array([*model.languages, UNKNOWN], object)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     fields = docs.select(*rest).schema
-    unfolded: list[np.ndarray] = []
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,9 +203,7 @@ def predict_languages(docs: DataFrame, model: dict) -> DataFrame:
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
             best, share = np.full(len(known), len(languages) - 1), np.zeros(len(known))
             if len(languages) > 1 and known.any():
-                if not unfolded:
-                    unfolded.append(unfold(shared.value))
-                bits = text_bits(batch.column("text"), shared.value["symbols"], unfolded[0])
+                bits = text_bits(batch.column("text"), shared.value)
                 best = np.where(known, bits.argmin(1), best)
                 odds = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
                 share = np.where(known, 1 / odds, 0.0)
@@ -203,7 +219,7 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def keep_identified(docs: DataFrame, model: dict, min_score: float = MIN_SCORE) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModels, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents, all columns, that are in one of the learned languages with at least ``min_score``."""
     known = predict_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
     return known.select(*[known[c] for c in docs.columns])
