@@ -25,9 +25,3 @@ def key_hash(salt_text: str, key: Column | str) -> Column:
     key_col = F.col(key) if isinstance(key, str) else key
     digest = F.md5(F.concat(F.lit(salt_text + ":"), key_col.cast("string")))
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
-
-
-def hash_fraction_threshold(fraction: float) -> int:
-    """Hash value below which a row is kept to keep ``fraction`` of keys."""
-    fraction = min(max(float(fraction), 0.0), 1.0)
-    return int(fraction * HASH_SPACE)

@@ -10,7 +10,7 @@ of a wide code, stays a DataFrame and is applied by a join.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
@@ -21,9 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.operators.profile import capped_vocabulary, value_counts
+from clickscope.sources.storage import shared_dir
 
 OTHER = "OTHER"
 NULL_TEXT = "null"
+# Encoded values that may be sent to every executor, at most about 50 MB of short codes and numbers.
+BROADCAST_VALUES = 500_000
 
 
 def as_text(c: str) -> Column:
@@ -246,63 +249,74 @@ def target_encoding_map(train: DataFrame, columns: Sequence[str], label: str = "
     return rows.unionByName(fallback)
 
 
+def _look_up(rows: DataFrame, columns: Sequence[str], encodings: DataFrame, choose: Callable[[Column], Column],
+             prefix: str) -> DataFrame:
+    """``rows`` with ``<prefix><column>``: what ``choose`` takes from the encodings of the column's value.
+
+    Rows stay where they are as long as the encodings are few. Beyond ``BROADCAST_VALUES`` both sides are shuffled
+    by value, and frequent values are left to Spark's splitting of skewed joins.
+    """
+    few = encodings.count() <= BROADCAST_VALUES
+    numbers = [c for c in encodings.columns if c not in ("column_name", "value")]
+    for c in columns:
+        own = encodings.where(F.col("column_name") == c).select(
+            F.col("value").alias("__value"), F.struct(*numbers).alias("__found"))
+        rows = rows.join(F.broadcast(own) if few else own, as_text(c).eqNullSafe(F.col("__value")), "left").withColumn(
+            prefix + c, choose(F.col("__found"))).drop("__value", "__found")
+    return rows
+
+
+def apply_target_encoding(df: DataFrame, columns: Sequence[str], fitted: DataFrame, prefix: str = "encoded_") -> DataFrame:
+    """``df`` with ``<prefix><column>`` by a map from :func:`target_encoding_map`; unseen values get the global mean."""
+    overall = fitted.where("n = 0").select("encoding").first()[0]
+    seen = fitted.where("n > 0").select("column_name", "value", "encoding")
+    return _look_up(df, columns, seen, lambda found: F.coalesce(found["encoding"], F.lit(overall).cast("double")), prefix)
+
+
 def cross_fitted_target_encoding(
     df: DataFrame,
     columns: Sequence[str],
     is_train: Column,
     fold: Column,
     label: str = "click",
-    key: str = "id",
+    prefix: str = "encoded_",
 ) -> DataFrame:
-    """``(key, <column>: encoding ...)`` for every row of ``df`` (one row per key).
+    """``df`` with ``<prefix><column>``: the shrunk click rate of each column's value.
 
     A training row's encoding uses the training rows outside its fold; any
-    other row's uses all training rows. Null is a value of its own. Built from
-    grouped sums per (column, value, fold): out-of-fold statistics are totals
-    minus the row's own fold, so no row is ever compared with another.
+    other row's uses all training rows. Null is a value of its own. Sums per
+    (column, value, fold) are made once and stored; everything else follows
+    from them, so no row is ever compared with another.
     """
-    tagged = df.select(key, label, *columns, is_train.alias("__train"), fold.cast("int").alias("__fold"))
-    train = tagged.where("__train")
-    long = _long_labels(train, columns, label, ["__fold"])
-    by_fold = long.groupBy("column_name", "value", "__fold").agg(
-        F.count(F.lit(1)).alias("nf"), F.sum("__y").alias("sf"))
-    total = by_fold.groupBy("column_name", "value").agg(F.sum("nf").alias("nt"), F.sum("sf").alias("st"))
-    of = total.select(F.col("column_name").alias("__column"), F.col("value").alias("__value"), "nt", "st")
-    y = F.col(label).cast("double")
-    n_all = train.agg(F.count(F.lit(1))).scalar()
-    s_all = train.agg(F.sum(y)).scalar()
-    big_m = F.try_divide(s_all.cast("double"), n_all)
-    big_v = big_m * (F.lit(1.0) - big_m)
-    # Global statistics outside each fold: one row per fold.
-    g = train.groupBy("__fold").agg(F.count(F.lit(1)).alias("gnf"), F.sum(y).alias("gsf")).select(
-        "__fold", F.try_divide((s_all - F.col("gsf")).cast("double"), n_all - F.col("gnf")).alias("Mf"))
-    g = g.withColumn("Vf", F.col("Mf") * (F.lit(1.0) - F.col("Mf")))
-
-    oof = (
-        by_fold.join(of, (F.col("column_name") == F.col("__column")) & F.col("value").eqNullSafe(F.col("__value")))
-        .join(F.broadcast(g), "__fold")
-        .select("column_name", "value", "__fold",
-                _shrunk(F.col("nt") - F.col("nf"), F.col("st") - F.col("sf"), F.col("Mf"), F.col("Vf")).alias("enc"))
-    )
-    full = total.select("column_name", "value", _shrunk(F.col("nt"), F.col("st"), big_m, big_v).alias("enc"))
-
-    rows = tagged.select(key, "__train", "__fold", *[as_text(c).alias(c) for c in columns])
-    long_rows = rows.unpivot([key, "__train", "__fold"], list(columns), "column_name", "value")
-    tr_rows = long_rows.where("__train").alias("r")
-    te_rows = long_rows.where(~F.col("__train")).alias("r")
-    tr = tr_rows.join(
-        oof.alias("o"),
-        (F.col("r.column_name") == F.col("o.column_name")) & F.col("r.value").eqNullSafe(F.col("o.value"))
-        & (F.col("r.__fold") == F.col("o.__fold")),
-        "left",
-    ).select(F.col(f"r.{key}").alias(key), F.col("r.column_name").alias("column_name"), F.col("o.enc").alias("enc"))
-    te = te_rows.join(
-        full.alias("o"),
-        (F.col("r.column_name") == F.col("o.column_name")) & F.col("r.value").eqNullSafe(F.col("o.value")),
-        "left",
-    ).select(F.col(f"r.{key}").alias(key), F.col("r.column_name").alias("column_name"), F.col("o.enc").alias("enc"))
-    both = tr.unionByName(te).withColumn("enc", F.coalesce(F.col("enc"), big_m))
-    return both.groupBy(key).pivot("column_name", list(columns)).agg(F.first("enc"))
+    tagged = df.withColumns({"__train": is_train, "__fold": fold.cast("int")})
+    shared_dir(df.sparkSession)  # registers the checkpoint folder
+    sums = _long_labels(tagged.where("__train"), columns, label, ["__fold"]).groupBy("column_name", "value", "__fold").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("__y").alias("s")).checkpoint()
+    # One row per fold; every training row has one value in the first column.
+    folds = {r["__fold"]: (r["n"], r["s"]) for r in sums.where(F.col("column_name") == columns[0]).groupBy("__fold").agg(
+        F.sum("n").alias("n"), F.sum("s").alias("s")).collect()}
+
+    def mean_outside(left_out: int | None) -> Column:
+        kept = [v for k, v in folds.items() if k != left_out]
+        n = sum(v[0] for v in kept)
+        return F.lit(sum(v[1] for v in kept) / n if n else None).cast("double")
+
+    def encoding(left_out: int | None) -> Column:
+        used = F.lit(True) if left_out is None else F.col("__fold") != left_out
+        mean = mean_outside(left_out)
+        return _shrunk(F.sum(F.when(used, F.col("n")).otherwise(0)), F.sum(F.when(used, F.col("s")).otherwise(0.0)),
+                       mean, mean * (F.lit(1.0) - mean))
+
+    encodings = sums.groupBy("column_name", "value").agg(
+        encoding(None).alias("all"), *[encoding(f).alias(f"without_{f}") for f in folds])
+
+    def choose(found: Column) -> Column:
+        own = F.when(~F.col("__train"), found["all"])
+        for f in folds:
+            own = own.when(F.col("__fold") == f, found[f"without_{f}"])
+        return F.coalesce(own, mean_outside(None))
+
+    return _look_up(tagged, columns, encodings, choose, prefix).drop("__train", "__fold")
 
 
 # --- Scaling --------------------------------------------------------------------

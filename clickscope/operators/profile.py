@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickscope.functions.time import time_feature_columns
 from clickscope.operators.ranking import running_totals
 
 OTHER = "OTHER"
@@ -495,12 +494,6 @@ def narrow_types(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return long.select("column_name", "min_value", "max_value", narrowed.alias("narrowed_type"))
 
 
-def apply_narrow_types(df: DataFrame, narrowed: DataFrame) -> DataFrame:
-    """Casts each listed column to its narrowed type (the small result table is collected)."""
-    casts = {r["column_name"]: r["narrowed_type"] for r in narrowed.collect()}
-    return df.withColumns({c: F.col(c).cast(t) for c, t in casts.items()})
-
-
 def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of all rows, with count, share and rank.
 
@@ -518,8 +511,3 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = 0.01) -> DataFrame:
         (F.col("est_count") / total).alias("share"),
         F.row_number().over(order).cast("int").alias("rank"),
     )
-
-
-def with_time(df: DataFrame, hour: str = "hour", with_label: bool = False) -> DataFrame:
-    """Adds the time features; a thin alias used by the profiling jobs."""
-    return df.withColumns(time_feature_columns(hour, with_label=with_label))

@@ -10,8 +10,9 @@ training rows only. Long outputs list one row per (impression, slot).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -101,10 +102,9 @@ def one_hot_infrequent(spark: SparkSession, table_dir: str) -> DataFrame:
 def target_encode(spark: SparkSession, table_dir: str) -> DataFrame:
     """Wide codes replaced by their shrunk click rate, cross-fitted over 5 folds on training rows."""
     rows = labelled_unique(read_impressions(spark, table_dir))
-    enc = X.cross_fitted_target_encoding(
+    encoded = X.cross_fitted_target_encoding(
         rows, TARGET_ENCODED, ~test_flag(), key_hash(salt(SEED, "te_fold"), "id") % TE_FOLDS)
-    split = rows.select("id", split_column().alias("split"))
-    return split.join(enc, "id").select("id", "split", *TARGET_ENCODED)
+    return encoded.select("id", split_column().alias("split"), *[F.col(f"encoded_{c}").alias(c) for c in TARGET_ENCODED])
 
 
 def scale_features(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -180,26 +180,59 @@ def hybrid_features(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- Sample-track pipeline ------------------------------------------------------
 
 
-def mixed_encode(rows: DataFrame, is_train: Column, seed: int = SEED) -> tuple[DataFrame, list[str]]:
+@dataclass
+class MixedEncoders:
+    """The sample track's encoders, fitted on training rows. ``targets`` maps wide codes to their click rates."""
+
+    onehot: X.InfrequentOneHotModel
+    deviations: dict[str, float]
+    targets: DataFrame
+
+    @classmethod
+    def fit(cls, train: DataFrame) -> MixedEncoders:
+        onehot = X.InfrequentOneHot(inputCols=list(ONE_HOT_COLUMNS), minFrequency=20, maxCategories=100).fit(train)
+        return cls(onehot, X.sample_stds(train, NUMERIC_TIME_FEATURES), X.target_encoding_map(train, TARGET_ENCODED))
+
+    def names(self) -> list[str]:
+        return [*[f"target_enc__{c}" for c in TARGET_ENCODED], *self.onehot.slot_names(prefix="onehot__"),
+                *[f"num__{c}" for c in NUMERIC_TIME_FEATURES]]
+
+    def slots(self, encoded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """``keep`` and one double column per slot (see :func:`slot_columns`) of rows with target-encoded codes."""
+        scaled = X.scale_by_std(encoded, NUMERIC_TIME_FEATURES, self.deviations)
+        values = [*[F.col(f"encoded_{c}") for c in TARGET_ENCODED], *self.onehot.indicator_columns(),
+                  *[F.col(c) for c in NUMERIC_TIME_FEATURES]]
+        return scaled.select(*keep, *[v.alias(f"slot_{i}") for i, v in enumerate(values)])
+
+    def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The slots of rows that took no part in the fit; they need time features but no label."""
+        return self.slots(X.apply_target_encoding(rows, TARGET_ENCODED, self.targets), keep)
+
+    def save(self, path: str) -> None:
+        self.onehot.write().overwrite().save(f"{path}/one_hot")
+        self.targets.write.mode("overwrite").parquet(f"{path}/target_encoding")
+        self.targets.sparkSession.createDataFrame(list(self.deviations.items()), "name string, deviation double").write.mode(
+            "overwrite").parquet(f"{path}/deviations")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> MixedEncoders:
+        return cls(X.InfrequentOneHotModel.load(f"{path}/one_hot"),
+                   {r["name"]: r["deviation"] for r in spark.read.parquet(f"{path}/deviations").collect()},
+                   spark.read.parquet(f"{path}/target_encoding"))
+
+
+def mixed_encode(rows: DataFrame, is_train: Column, seed: int = SEED,
+                 encoders: MixedEncoders | None = None) -> tuple[DataFrame, list[str]]:
     """Target, one-hot and scaled numeric slots of ``rows``, fitted on the rows where ``is_train``.
 
-    Returns ``(rows with id, split, click and one double column per slot, slot names)``. Columns are named by
-    position (see :func:`slot_columns`), since values that differ only in case would clash as column names.
+    Training rows get cross-fitted target encodings. Returns ``(rows with id, split, click and one double column per
+    slot, slot names)``. Columns are named by position (see :func:`slot_columns`), since values that differ only in
+    case would clash as column names. ``encoders`` already fitted on the same training rows are used as they are.
     """
-    flagged = rows.withColumn("__train", is_train)
-    train = flagged.where("__train")
-    te = X.cross_fitted_target_encoding(
-        flagged, TARGET_ENCODED, F.col("__train"), key_hash(salt(seed, "te_fold"), "id") % TE_FOLDS)
-    onehot = X.InfrequentOneHot(inputCols=list(ONE_HOT_COLUMNS), minFrequency=20, maxCategories=100).fit(train)
-    stds = X.sample_stds(train, NUMERIC_TIME_FEATURES)
-    te_names = [f"target_enc__{c}" for c in TARGET_ENCODED]
-    oh_names = onehot.slot_names(prefix="onehot__")
-    num_names = [f"num__{c}" for c in NUMERIC_TIME_FEATURES]
-    scaled = X.scale_by_std(flagged, NUMERIC_TIME_FEATURES, stds)
-    own = [*onehot.indicator_columns(), *[F.col(c) for c in NUMERIC_TIME_FEATURES]]
-    body = scaled.select("id", "split", "click", *[c.alias(f"slot_{i}") for i, c in enumerate(own, len(te_names))])
-    wide = body.join(te.select("id", *[F.col(c).alias(f"slot_{i}") for i, c in enumerate(TARGET_ENCODED)]), "id")
-    return wide, [*te_names, *oh_names, *num_names]
+    encoders = encoders or MixedEncoders.fit(rows.where(is_train))
+    encoded = X.cross_fitted_target_encoding(
+        rows, TARGET_ENCODED, is_train, key_hash(salt(seed, "te_fold"), "id") % TE_FOLDS)
+    return encoders.slots(encoded, ["id", "split", "click"]), encoders.names()
 
 
 def slot_columns(names: Sequence[str]) -> list[Column]:
@@ -259,10 +292,6 @@ def category_rate_baseline(spark: SparkSession, table_dir: str) -> DataFrame:
                       F.col("positives").cast("long"), "roc_auc")
 
 
-def load_pipeline(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
-
-
 # --- Reference SQL ------------------------------------------------------------
 
 

@@ -53,7 +53,6 @@ TARGET_ENCODED = ("C14", "C17", "C19", "C20", "C21")
 # Wide publisher and device columns: indices only on the hybrid track.
 WIDE_TEXT = ("site_id", "site_domain", "app_id", "app_domain", "device_model")
 DROPPED_IDENTIFIERS = ("device_ip", "device_id")
-NUMERIC_FEATURES = ("event_day", "event_hour", "day_of_week", "is_weekend", "is_business_hour")
 
 # Modelling columns whose nulls make a row incomplete.
 MODELLING_COLUMNS = (
@@ -61,11 +60,3 @@ MODELLING_COLUMNS = (
     "app_domain", "app_category", "device_model", "device_type", "device_conn_type",
     "C14", "C15", "C16", "C17", "C18", "C19", "C20", "C21",
 )
-
-SCORED_SCHEMA = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("id", T.StringType()),
-    T.StructField("y_true", T.IntegerType()),
-    T.StructField("y_pred", T.IntegerType()),
-    T.StructField("y_score", T.DoubleType()),
-])

@@ -44,17 +44,21 @@ def header_columns(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_OPTIONS).option("inferSchema", "false").csv(path).columns
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, partitions: int | None = None) -> DataFrame:
     """Reads header CSV files, typing each column by its name in ``schema``.
 
     Columns missing from ``schema`` are read as text; the result has the
     schema's column order, with columns absent from the files left out. Files
-    whose headers differ can't be read together and raise an error.
+    whose headers differ can't be read together and raise an error. A gzip file
+    is read by one task; with ``partitions`` its rows are then spread, so that
+    what follows runs on as many tasks.
     """
     by_name = {f.name: f for f in schema.fields}
     in_file = header_columns(spark, path)
     file_schema = T.StructType([by_name.get(c, T.StructField(c, T.StringType(), True)) for c in in_file])
     df = spark.read.options(**_OPTIONS).schema(file_schema).option("enforceSchema", "false").csv(path)
+    if partitions:
+        df = df.repartition(partitions)
     ordered = [f.name for f in schema.fields if f.name in in_file]
     text = {f.name: F.when(F.col(f.name).startswith("\\\\"), F.substring(f.name, 2, 2**31 - 1)).otherwise(F.col(f.name))
             for f in file_schema.fields if isinstance(f.dataType, T.StringType)}

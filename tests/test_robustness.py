@@ -40,8 +40,8 @@ def test_approximate_auc_of_packed_scores(spark):
 def test_null_is_a_value_of_its_own(spark):
     rows = [(str(k), k % 2 if k % 4 < 2 else 1, None if k % 4 < 2 else "a") for k in range(200)]
     df = spark.createDataFrame(rows, "id string, click int, code string")
-    got = cross_fitted_target_encoding(df, ["code"], F.lit(True), F.col("id").cast("int") % 5).join(df.select("id", F.col("code").alias("raw")), "id")
-    rates = {r["raw"]: r["rate"] for r in got.groupBy("raw").agg(F.avg("code").alias("rate")).collect()}
+    got = cross_fitted_target_encoding(df, ["code"], F.lit(True), F.col("id").cast("int") % 5)
+    rates = {r["code"]: r["rate"] for r in got.groupBy("code").agg(F.avg("encoded_code").alias("rate")).collect()}
     assert rates[None] == pytest.approx(0.5, abs=0.05) and rates["a"] == pytest.approx(1, abs=0.05)
 
 
@@ -57,3 +57,11 @@ def test_csv_files_with_other_headers_fail(spark, tmp_path):
     (tmp_path / "b.csv").write_text("t,k\nx,1\n")
     with pytest.raises(Exception, match="header"):
         read_csv(spark, str(tmp_path), spark.createDataFrame([], "k int, t string").schema).collect()
+
+
+def test_rows_of_one_compressed_file_are_spread(spark, tmp_path):
+    df = spark.range(1000).selectExpr("cast(id as int) k", "cast(id as string) t")
+    write_csv(df.coalesce(1), str(tmp_path / "one"))
+    spread = read_csv(spark, str(tmp_path / "one"), df.schema, partitions=6)
+    assert spread.select(F.spark_partition_id()).distinct().count() == 6
+    assert sorted(spread.collect()) == sorted(df.collect())
