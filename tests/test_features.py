@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import pytest
 from pyspark.sql import functions as F
 
 from clickscope.operators import encoding as X
+from clickscope.plans import explanations
 from clickscope.plans import features as Fe
 from tests.oracle import assert_same
 
@@ -79,3 +82,36 @@ def test_assembled_slots_are_the_category_indices(spark, sf0001):
     indices = Fe.index_categories(spark, sf0001).unpivot("id", list(Fe.LOW_CARDINALITY), "slot_name", "value").select(
         "id", "slot_name", F.col("value").cast("long").alias("value")).distinct()
     assert slots.count() > 0 and slots.exceptAll(indices).isEmpty() and indices.exceptAll(slots).isEmpty()
+
+
+def test_indexed_slots_have_unit_deviation_on_training_rows(spark, sf0001):
+    slots = Fe.indexed_features(spark, sf0001).toPandas()
+    assert set(slots.groupby("id")["slot"].nunique()) == {len(Fe.INDEXED_SLOT_NAMES)}
+    deviations = slots[slots["split"] == "train"].groupby("slot_name")["value"].std()
+    assert all(d == 0 or d == pytest.approx(1) for d in deviations) and (deviations > 0).sum() > 15
+
+
+def test_hybrid_rows_have_one_active_slot_per_narrow_column(spark, sf0001):
+    slots = Fe.hybrid_features(spark, sf0001).toPandas()
+    plain = {*Fe.HYBRID_WIDE, *Fe.NUMERIC_TIME_FEATURES}
+    active = slots[~slots["slot_name"].isin(plain)].groupby("id")["value"].sum()
+    assert set(active) == {len(Fe.ONE_HOT_COLUMNS)}
+    wide = slots[slots["slot_name"].isin(Fe.HYBRID_WIDE)]["value"]
+    assert wide.min() == 0 and wide.max() <= 101 and (wide % 1 == 0).all()
+
+
+def test_mixed_slots_and_their_background(spark, sf0001):
+    slots = Fe.mixed_features(spark, sf0001).toPandas()
+    one_hot = slots[slots["slot_name"].str.startswith("onehot__")]
+    assert set(one_hot.groupby("id")["value"].sum()) == {len(Fe.ONE_HOT_COLUMNS)}
+    wide = slots.pivot(index="id", columns="slot_name", values="value")
+    rates = Fe.target_encode(spark, sf0001).toPandas().set_index("id").loc[wide.index]
+    for c in Fe.TARGET_ENCODED:
+        # Rows without a valid hour count in one job only, so rates may differ a little.
+        assert (wide[f"target_enc__{c}"] - rates[c]).abs().mean() < 0.01
+    train = slots.loc[slots["split"] == "train", "id"].unique()
+    places = {i: int(hashlib.md5(f"{Fe.SEED}:background:{i}".encode()).hexdigest()[:15], 16) for i in train}
+    chosen = wide.loc[sorted(train, key=lambda i: (places[i], i))[:explanations.BACKGROUND_SIZE]]
+    for r in explanations.explainer_background(spark, sf0001).collect():
+        assert r["mean"] == pytest.approx(chosen[r["slot_name"]].mean())
+        assert r["scale"] == pytest.approx(chosen[r["slot_name"]].std(ddof=0) or 1.0)
