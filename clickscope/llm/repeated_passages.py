@@ -6,7 +6,8 @@ A passage repeats where 13 words in a row stand in two documents. The search goe
    only windows whose run stands in several documents can repeat. Whole copies are settled right away.
 2. Neighbouring windows that name the same run travel together, as one snippet, to the shard of that run. There the
    windows found in several documents are confirmed and compiled into an Aho-Corasick automaton, and all snippets
-   are streamed through it to locate every occurrence.
+   are streamed through it to locate every occurrence. A run that stands in very many places would fill its shard,
+   so its windows travel one by one instead, and are counted and found by a digest of their words.
 3. Occurrences behind the first document that has the window are removed from the text.
 """
 
@@ -28,6 +29,8 @@ from clickscope.sources.tables import read_table
 WINDOW = 13
 RUN = 7
 SNIPPETS_PER_SHARD = 20_000
+# Runs with more snippets than this are searched window by window.
+SNIPPETS_PER_RUN = 1_000
 
 
 def named_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -110,17 +113,57 @@ def first_documents(snippets: list[bytes], lowest: list[int], highest: list[int]
     return found
 
 
-def _locate(snippets: DataFrame) -> DataFrame:
-    """Per document the first and last starts (``begins, ends``) of stretches of windows an earlier one has."""
-    distinct = snippets.groupBy("run", "words").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    shards = snippets.count() // SNIPPETS_PER_SHARD + 1
+LOCATED = "run long, name long, first array<long>"
 
+
+def _search_shards(distinct: DataFrame, shards: int) -> DataFrame:
+    """For each window of each snippet the first document that has it, or null if no two documents do."""
     def search(group: pa.Table) -> pa.Table:
         found = first_documents(*[group[c].to_pylist() for c in ("words", "low", "high")])
         return pa.table({"run": group["run"], "name": group["name"], "first": pa.array(found, pa.list_(pa.int64()))})
 
-    located = distinct.withColumn("name", F.xxhash64("words")).groupBy(
-        F.pmod(F.xxhash64("run"), F.lit(shards)).alias("shard")).applyInArrow(search, "run long, name long, first array<long>")
+    return distinct.groupBy(F.pmod(F.xxhash64("run"), F.lit(shards)).alias("shard")).applyInArrow(search, LOCATED)
+
+
+def _search_windows(distinct: DataFrame) -> DataFrame:
+    """The same as ``_search_shards`` for runs with any number of snippets; snippets without repeats are left out."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, places, digests = [], [], []
+            for owner, text in enumerate(batch.column("words").to_pylist()):
+                words = text.split(b" ")
+                for k in range(len(words) - WINDOW + 1):
+                    owners.append(owner)
+                    places.append(k)
+                    digests.append(blake2b(b" ".join(words[k:k + WINDOW]), digest_size=16).digest())
+            rows = batch.select(["run", "name", "low", "high"]).take(pa.array(owners, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(places, pa.int32()), pa.array(digests, pa.binary())],
+                [*rows.schema.names, "place", "window"])
+
+    windows = stored(distinct.mapInArrow(
+        cut, "run long, name long, low long, high long, place int, window binary"), "frequent_windows")
+    # Stored, so that the join deals both sides anew and can split a window that very many snippets have.
+    firsts = stored(windows.groupBy("window").agg(F.min("low").alias("first"), F.max("high").alias("last")).where(
+        "first < last").select("window", "first"), "first_windows")
+    found = windows.join(firsts, "window").groupBy("run", "name").agg(
+        F.map_from_entries(F.collect_list(F.struct("place", "first"))).alias("firsts"), F.max("place").alias("last"))
+    return found.select("run", "name", F.transform(
+        F.sequence(F.lit(0), "last"), lambda k: F.try_element_at("firsts", k)).alias("first"))
+
+
+def _locate(snippets: DataFrame) -> DataFrame:
+    """Per document the first and last starts (``begins, ends``) of stretches of windows an earlier one has."""
+    frequent = stored(snippets.groupBy("run").count().where(F.col("count") > SNIPPETS_PER_RUN).select("run"), "frequent_runs")
+
+    def distinct(how: str) -> DataFrame:
+        # At most one frequent run for every SNIPPETS_PER_RUN snippets.
+        return snippets.join(F.broadcast(frequent), "run", how).groupBy("run", "words").agg(
+            F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).withColumn("name", F.xxhash64("words"))
+
+    located = _search_shards(distinct("left_anti"), snippets.count() // SNIPPETS_PER_SHARD + 1)
+    if not frequent.isEmpty():
+        located = located.union(_search_windows(distinct("left_semi")))
     places = snippets.select("doc_id", "run", "start", F.xxhash64("words").alias("name")).join(
         located.where(F.exists("first", lambda d: d.isNotNull())), ["run", "name"])
     later = F.filter(F.transform("first", lambda d, i: F.when(d < F.col("doc_id"), F.col("start") + i)),

@@ -101,7 +101,8 @@ def test_signatures_meet_for_every_linked_pair():
     assert checked > 300
 
 
-def test_repeated_passages_equal_brute_force(docs, texts, nothing):
+def without_repeats(texts):
+    """For each text its number of words, of removed words, and what is left."""
     words = [SPACE.findall(t or "") for t in texts]
     first, expected = {}, {}
     for k, w in enumerate(words):
@@ -110,12 +111,36 @@ def test_repeated_passages_equal_brute_force(docs, texts, nothing):
             if first.setdefault(tuple(w[at:at + 13]), k) < k:
                 gone.update(range(at, at + 13))
         expected[k] = (len(w), len(gone), " ".join(x for at, x in enumerate(w) if at not in gone))
+    return expected
+
+
+def test_repeated_passages_equal_brute_force(docs, texts, nothing):
+    expected = without_repeats(texts)
     got = {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeats(docs).collect()}
     assert got == expected
     assert sum(e[1] for e in expected.values()) > 1000
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
+def test_frequent_line_is_not_searched_in_one_piece(spark, monkeypatch):
+    """A line of 12 words in 1,500 invented texts, each time between other words, some of them equal by chance."""
+    rng = np.random.default_rng(6)
+    line = " ".join(f"line{k}" for k in range(12))
+    make = lambda: " ".join(f"w{k}" for k in rng.integers(0, 100_000, 12))
+    texts = [f"{make()} a{rng.integers(900)} {line} b{rng.integers(900)} {make()}" for _ in range(1500)]
+    search = repeated_passages.first_documents
+
+    def bounded(snippets, lowest, highest):
+        assert len(snippets) <= 1000
+        return search(snippets, lowest, highest)
+
+    monkeypatch.setattr(repeated_passages, "first_documents", bounded)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = without_repeats(texts)
+    assert {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeats(docs).collect()} == expected
+    assert 500 < sum(e[1] > 0 for e in expected.values()) < 1500
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_passages_equal_brute_force(spark, docs, texts, nothing, block_bytes):
     items = [(1, texts[45]), (2, "One!"), (3, None), (4, texts[70][10:150]), (5, "not in any text"), (5, "A b, c")]
