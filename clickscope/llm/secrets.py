@@ -3,16 +3,17 @@
 Three patterns give plain findings: assignments to credential names, cloud access keys and long hexadecimal
 runs. Long base64 and hexadecimal runs are also decoded, and are reported as keys or tokens only when what comes
 out parses: nested lengths of an ASN.1 key that add up, the fields of an SSH key, or a signed token with a header
-that names its algorithm.
+that names its algorithm. A key may begin on any line of a base64 run and ends where its own lengths say, so text or
+another key on the next line does not hide it.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import json
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +28,15 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 # Runs are maximal, so asking for 24 characters equals dropping shorter runs.
 HEX = re.compile(r"[0-9a-f]{24,}")
+# Encoded keys may be written in either case.
+HEX_KEY = re.compile(r"[0-9A-Fa-f]{24,}")
 SIGNED_TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+")
-# Base64 over several lines, as in key files, counts as one run.
-BASE64 = re.compile(r"[A-Za-z0-9+/]{40,}(?:\r?\n[A-Za-z0-9+/]+)*={0,2}")
-MIN_VALUE, MIN_ACCESS = 6, 20
+# Base64 over several lines, as in key files, counts as one run. Quoted text has its line breaks written out as \n.
+LINE_BREAK = re.compile(r"\r?\n|(?:\\+r)?\\+n")
+BASE64 = re.compile(rf"[A-Za-z0-9+/]{{40,}}(?:(?:{LINE_BREAK.pattern})[A-Za-z0-9+/]+)*={{0,2}}")
+# What the base64 of a sequence, a public SSH key and an OpenSSH private key begins with.
+KEY_STARTS = ("M", "AAAA", "b3BlbnNzaC1rZXktdjEA")
+MIN_VALUE, MIN_ACCESS, MIN_ENCODED = 6, 20, 39
 SSH_MAGIC = b"openssh-key-v1\0"
 SSH_TYPES = (b"ssh-", b"ecdsa-", b"sk-")
 
@@ -96,31 +102,83 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def key_kind(run: str, encoding: str) -> str | None:
-    """The kind of key that a base64 or hexadecimal run decodes to, if any."""
-    try:
-        if encoding == "hex":
-            data = bytes.fromhex(run[:len(run) // 2 * 2])
-        else:
-            compact = "".join(run.split()).rstrip("=")
-            data = base64.b64decode(compact + "=" * (-len(compact) % 4))
-    except (ValueError, binascii.Error):
-        return None
+def key_kind(data: bytes) -> str | None:
+    """The kind of key that ``data`` is, if any."""
     return "asn1_key" if is_asn1_key(data) else "ssh_key" if is_ssh_key(data) else None
 
 
+def _decoded(run: str) -> bytes:
+    """The bytes of unpadded base64; a last character that is too few for a byte is left out."""
+    run = run[:-1] if len(run) % 4 == 1 else run
+    return base64.b64decode(run + "=" * (-len(run) % 4))
+
+
+def _key_sizes(run: str) -> list[int]:
+    """How many bytes a key at the start of a base64 run may have by its own lengths, the likeliest first."""
+    head = _decoded(run[:24])
+    if head[0] == 0x30:
+        outer = _tlv(head, 0, 1 << 40)
+        return [outer[2]] if outer else []
+    private = head.startswith(SSH_MAGIC)
+    if not private and not head[4:].startswith(SSH_TYPES):
+        return []
+    data, ends = _decoded(run), []
+    at, fields = (len(SSH_MAGIC), 3) if private else (0, len(data))
+    while fields and at + 4 <= len(data):
+        size = int.from_bytes(data[at:at + 4])
+        # The next key of a list begins with its type again.
+        if at + 4 + size > len(data) or ends and not private and data[at + 4:at + 4 + size].startswith(SSH_TYPES):
+            break
+        at, fields = at + 4 + size, fields - 1
+        ends.append(at)
+        if private and len(ends) == 3:
+            # The number of keys, then each public key and one private part.
+            fields, at = int.from_bytes(data[at:at + 4]) + 1, at + 4
+    if private:
+        # A private key that was cut off still counts, with all that is there.
+        return [at, len(data)] if not fields else [len(data)]
+    return ends[:0:-1]
+
+
+def encoded_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int, str]]:
+    """The keys in a base64 run of one or more lines, as ``(start, end, kind)``."""
+    if text[start - 1:start] == "\\" and text[start] in "nrt":
+        start += 1
+    begins, ends = [start], []
+    for gap in LINE_BREAK.finditer(text, start, end):
+        ends.append(gap.start())
+        begins.append(gap.end())
+    ends.append(end)
+    run = "".join(text[a:b] for a, b in zip(begins, ends)).rstrip("=")
+    firsts = [0, *accumulate(b - a for a, b in zip(begins, ends))]
+    firsts[-1] = len(run)
+    line_ends = dict(zip(firsts[1:], ends))
+    done = 0
+    for begin, first in zip(begins, firsts):
+        if first < done or not run.startswith(KEY_STARTS, first) or len(run) - first < MIN_ENCODED:
+            continue
+        for size in _key_sizes(run[first:]):
+            last = first + -(-size * 4 // 3)
+            if last in line_ends and (kind := key_kind(_decoded(run[first:last]))):
+                yield begin, line_ends[last], kind
+                done = last
+                break
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """All findings as ``(start, end, kind)`` in code points, end exclusive, by start and then kind."""
     found = [(*m.span(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     if "AKIA" in text:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= MIN_ACCESS]
-    for m in HEX.finditer(text):
-        found.append((*m.span(), "hex"))
-        if kind := key_kind(m[0], "hex"):
-            found.append((*m.span(), kind))
+    plain = [m.span() for m in HEX.finditer(text)]
+    found += [(*span, "hex") for span in plain]
+    for start, end in {*plain, *(m.span() for m in HEX_KEY.finditer(text))}:
+        if kind := key_kind(bytes.fromhex(text[start:end - (end - start) % 2])):
+            found.append((start, end, kind))
     if "eyJ" in text:
         found += [(*m.span(), "signed_token") for m in SIGNED_TOKEN.finditer(text) if is_signed_token(m[0])]
-    found += [(*m.span(), kind) for m in BASE64.finditer(text) if (kind := key_kind(m[0], "base64"))]
+    for m in BASE64.finditer(text):
+        found += encoded_keys(text, *m.span())
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
 
 

@@ -71,3 +71,27 @@ def test_secrets(spark):
     assert got[4] == [("signed_token", 4, 4 + len(header) + 8)]
     assert got[5] == [("asn1_key", 4, 4 + len(key))]
     assert got[6] == got[7] == []
+
+
+def test_keys_beside_other_lines():
+    """Keys are found whatever stands on the next line. All keys here are made up for this test."""
+    def found(text):
+        return [(text[start:end], kind) for start, end, kind in secrets.find_secrets(text) if kind.endswith("key")]
+
+    field = lambda data: len(data).to_bytes(4) + data
+    encode = lambda data: base64.b64encode(data).decode().rstrip("=")
+    public = [encode(field(b"ssh-ed25519") + field(bytes([k]) * 32)) for k in range(1, 4)]
+    assert found("\n".join(f"ssh-ed25519 {key}" for key in public)) == [(key, "ssh_key") for key in public]
+    assert found("\n".join(public)) == [(key, "ssh_key") for key in public]
+
+    data = b"\x30\x81\x8b" + b"\x02\x01\x00" + (b"\x02\x42" + b"\x11" * 66) * 2
+    for break_ in ("\n", "\r\n", "\\n", "\\r\\n"):
+        key = break_.join(encode(data)[k:k + 64] for k in range(0, 192, 64))
+        assert found(f"BEGIN{break_}{key}{break_}This is prose{break_}{key}{break_}{key}") == [(key, "asn1_key")] * 3
+    assert found(f"{encode(data)}\nKeep it safe") == [(encode(data), "asn1_key")]
+    assert found(f"id {data.hex().upper()} end") == [(data.hex().upper(), "asn1_key")]
+    assert found(f"id {data.hex()} end") == [(data.hex(), "asn1_key")]
+
+    private = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + (1).to_bytes(4) + field(b"a" * 51) + field(b"b" * 90)
+    key = "\n".join(encode(private)[k:k + 70] for k in range(0, len(encode(private)), 70))
+    assert found(f"{key}\nand more") == [(key, "ssh_key")]
