@@ -27,6 +27,11 @@ SYMBOLS = 44
 # Language models are counted on about this many texts of each language.
 TEXTS_PER_LANGUAGE = 3_000
 MIN_SCORE = 0.5
+# The usual code length of a language is taken from about this many texts.
+TEXTS_FOR_USUAL = 1_000
+# A text that needs more than this many times the usual bits is in none of the languages. Short texts vary more, so
+# every text may spend as much as if it were a little longer.
+FAR, SPARE_BYTES = 2.0, 8
 UNKNOWN = "und"
 BLOCK = 1 << 19
 
@@ -186,12 +191,13 @@ def text_bits(texts: pa.Array, model: LanguageModels) -> np.ndarray:
 
 
 def predict_languages(docs: DataFrame, model: LanguageModels) -> DataFrame:
-    """Adds ``lang_pred`` and ``score`` to all columns of ``docs``, replacing columns of these names.
+    """Adds ``lang_pred``, ``score`` and ``lang_bits`` to all columns of ``docs``, replacing columns of these names.
 
-    ``score`` is the winner's share if each language is weighted by 2 to the minus its code length. Texts that are
-    null or have no letter, and all texts when no language was learned, get ``und`` and 0.
+    ``score`` is the winner's share if each language is weighted by 2 to the minus its code length, and ``lang_bits``
+    is the winner's code length. Texts that are null or have no letter, and all texts when no language was learned,
+    get ``und`` and 0.
     """
-    rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
+    rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "lang_bits")]
     languages = np.array([*model.languages, UNKNOWN], object)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
@@ -201,17 +207,20 @@ def predict_languages(docs: DataFrame, model: LanguageModels) -> DataFrame:
         for batch in batches:
             names, values = list(batch.schema.names[:-1]), list(batch.columns[:-1])
             known = batch.column(batch.num_columns - 1).to_numpy(zero_copy_only=False).astype(bool)
-            best, share = np.full(len(known), len(languages) - 1), np.zeros(len(known))
+            best, share, least = np.full(len(known), len(languages) - 1), np.zeros(len(known)), np.zeros(len(known))
             if len(languages) > 1 and known.any():
                 bits = text_bits(batch.column("text"), shared.value)
                 best = np.where(known, bits.argmin(1), best)
                 odds = np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
                 share = np.where(known, 1 / odds, 0.0)
+                least = np.where(known, bits.min(1), 0.0)
             yield pa.RecordBatch.from_arrays(
-                [*values, pa.array(languages[best], pa.string()), pa.array(share)], names=[*names, "lang_pred", "score"])
+                [*values, pa.array(languages[best], pa.string()), pa.array(share), pa.array(least)],
+                names=[*names, "lang_pred", "score", "lang_bits"])
 
     flagged = docs.select(*rest, has_letter.alias("has_letter_"))
-    return flagged.mapInArrow(score, fields.add("lang_pred", "string").add("score", "double"))
+    return flagged.mapInArrow(score, fields.add("lang_pred", "string").add("score", "double").add(
+        "lang_bits", "double"))
 
 
 def held_out(doc_id: str = "doc_id"):
@@ -219,9 +228,27 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModels, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents, all columns, that are in one of the learned languages with at least ``min_score``."""
+def usual_bits(labelled: DataFrame, model: LanguageModels) -> dict[str, float]:
+    """The median bits per byte of each language's texts, for texts that ``model`` did not learn from."""
+    sample = _training_texts(labelled.where("text is not null and lang is not null"), TEXTS_FOR_USUAL)
+    rates = predict_languages(sample, model).where("lang_pred = lang").groupBy("lang").agg(
+        F.median(F.col("lang_bits") / F.octet_length("text")).alias("usual"))
+    return {row["lang"]: row["usual"] for row in rates.collect()}
+
+
+def keep_identified(docs: DataFrame, model: LanguageModels, min_score: float = MIN_SCORE,
+                    usual: dict[str, float] | None = None) -> DataFrame:
+    """The documents, all columns, that are in one of the learned languages with at least ``min_score``.
+
+    The score only compares the learned languages with each other. With the ``usual`` bits per byte of each language,
+    texts that are far from all of them go as well: other languages, program code, random letters. A language that
+    ``usual`` does not name has no such limit.
+    """
     known = predict_languages(docs, model).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
+    if usual:
+        rate = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair])[F.col("lang_pred")]
+        limit = FAR * rate * (F.octet_length("text") + SPARE_BYTES)
+        known = known.where(F.coalesce(F.col("lang_bits") <= limit, F.lit(True)))
     return known.select(*[known[c] for c in docs.columns])
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickscope.llm import (
     decontamination,
     graph,
@@ -283,6 +284,22 @@ def test_languages_are_told_apart(spark, nothing):
     assert {r["lang_pred"] for r in untaught.collect()} == {"und"}
 
 
+def test_texts_in_no_learned_language_go(spark):
+    """Two invented languages; beside them another language, program code and random letters, all without a label."""
+    rng = np.random.default_rng(8)
+    parts = {"xa": ["tho", "wer", "ing", "ck"], "xb": ["ña", "ción", "ue", "lla"]}
+    rows = [(k, " ".join("".join(rng.choice(parts[lang], 3)) for _ in range(1 + k % 40)), lang)
+            for k, lang in enumerate(["xa", "xb"] * 150)]
+    foreign = ["Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan.",
+               "for (int i = 0; i < n; ++i) { sum += a[i] * b[i]; }",
+               "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), 300))]
+    docs = spark.createDataFrame(
+        [*rows, *[(900 + k, text, None) for k, text in enumerate(foreign)]], "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == set(range(300))
+
+
 def test_grades_follow_ratings(spark, nothing):
     """Made-up rated texts: bad words lower the grade."""
     rng = np.random.default_rng(4)
