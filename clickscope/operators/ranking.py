@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickscope.functions.hashing import HASH_BITS
+from clickscope.sources.storage import job_dir
 
 # Buckets per group. Bucket totals stay below 2**16 rows per group, while a
 # bucket of a 10**11-row group still holds only about 1.5M rows.
@@ -35,6 +36,18 @@ def unit_bucket(score: Column | str, bits: int = DEFAULT_BUCKET_BITS) -> Column:
     return F.least(F.greatest(F.floor(s * n), F.lit(0)), F.lit(n - 1)).cast("int")
 
 
+def cut_in_order(df: DataFrame, order_cols: Sequence[Column], job: str, out_col: str = "order_range") -> DataFrame:
+    """``df`` stored in ranges along ``order_cols`` that hold about as many rows each, numbered by ``out_col``.
+
+    The cuts come from a sample of the sort keys, so values packed closely together still spread over all
+    ranges. Rows that tie in all ``order_cols`` share a range. The numbers are stored with the rows, because
+    another run over the same rows may cut elsewhere.
+    """
+    path = f"{job_dir(df.sparkSession, job)}/ranges"
+    df.repartitionByRange(*order_cols).withColumn(out_col, F.spark_partition_id()).write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def running_totals(
     df: DataFrame,
     group_cols: Sequence[str],
