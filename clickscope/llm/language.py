@@ -1,18 +1,17 @@
 """Language identification by prediction by partial matching.
 
-For each language a tree of byte contexts of up to three symbols is counted once and then frozen. A symbol unseen
-in its context escapes to the next shorter one, where symbols already ruled out don't count. The number of bits a
+For each language a tree of contexts of up to three bytes is counted once and then frozen. A byte unseen in
+its context escapes to the next shorter one, where bytes already ruled out don't count. The number of bits a
 language needs to spell out a text is then exact, and the language that needs the fewest wins.
 
-The trees are unfolded into one table of code lengths per context and symbol, so scoring a text is a lookup per
-byte instead of a walk through a tree.
+Trees are kept as sorted arrays of the contexts that occur, so all byte values have symbols of their own and memory
+follows what the training texts hold. Equal stretches of a block of text are looked up once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,8 @@ from clickscope.llm.common import unit_hash
 from clickscope.sources.tables import read_table
 
 ORDER = 3
-SYMBOLS = 44
+# All byte values but A-Z, which count as a-z.
+SYMBOLS = 230
 # Language models are counted on about this many texts of each language.
 TEXTS_PER_LANGUAGE = 3_000
 MIN_SCORE = 0.5
@@ -34,6 +34,8 @@ TEXTS_FOR_USUAL = 1_000
 FAR, SPARE_BYTES = 2.0, 8
 UNKNOWN = "und"
 BLOCK = 1 << 19
+_FOLD = np.arange(256, dtype=np.uint8)
+_FOLD[65:91] += 32
 
 
 def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,37 +46,19 @@ def _flat(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), ends
 
 
-def fold_case(counts: np.ndarray) -> np.ndarray:
-    """Counts of 256 byte values with A-Z added to a-z."""
-    counts = counts.copy()
-    counts[97:123] += counts[65:91]
-    counts[65:91] = 0
-    return counts
-
-
-def symbol_table(byte_counts: np.ndarray) -> np.ndarray:
-    """Symbol of each byte value: the most frequent ones have their own, all others share symbol 0."""
-    counts = fold_case(byte_counts)
-    table = np.zeros(256, np.int32)
-    common = [b for b in np.argsort(-counts, kind="stable")[: SYMBOLS - 1] if counts[b]]
-    table[common] = np.arange(1, len(common) + 1)
-    table[65:91] = table[97:123]
-    return table
-
-
-def contexts(data: np.ndarray, starts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """For each byte the number of its context and symbol; a text begins as if after symbols 0."""
-    symbol = symbols[data]
-    code, back = symbol.astype(np.int64), symbol
+def contexts(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each byte with the ``ORDER`` bytes before it as one number, A-Z as a-z; a text begins as if after zeros."""
+    data = _FOLD[data]
+    code, back = data.astype(np.uint32), data
     for k in range(1, ORDER + 1):
-        back = np.concatenate(([0], back[:-1]))
+        back = np.concatenate((np.zeros(1, np.uint8), back[:-1]))
         back[starts] = 0
-        code += back.astype(np.int64) * SYMBOLS**k
+        code |= back.astype(np.uint32) << np.uint32(8 * k)
     return code
 
 
-def blocks(texts: pa.Array, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Context numbers of all bytes of ``texts``, in pieces of bounded size however long a text is.
+def blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``contexts`` of all bytes of ``texts``, in pieces of bounded size however long a text is.
 
     With each piece come the places in it at which a text begins or goes on, and which texts those are.
     """
@@ -84,55 +68,84 @@ def blocks(texts: pa.Array, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, n
         high = min(low + BLOCK, ends[-1])
         first = max(low - ORDER, ends[0])
         inside = ends[:-1][(ends[:-1] >= first) & (ends[:-1] < high) & (ends[1:] > ends[:-1])]
-        codes = contexts(data[first:high], inside - first, symbols)[low - first:]
+        codes = contexts(data[first:high], inside - first)[low - first:]
         begins = np.concatenate(([low], inside[inside > low]))
         yield codes, begins - low, np.searchsorted(ends, begins, "right") - 1
         low = high
 
 
-def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each symbol after each context of ``ORDER`` symbols, by partial matching with exclusion.
+def _find(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each value in the sorted array ``among``, and whether it is there."""
+    place = np.minimum(np.searchsorted(among, values), len(among) - 1)
+    return place, among[place] == values
 
-    ``counts`` has one axis per symbol, the oldest first. A context spends one escape count per distinct symbol
-    it has seen. What a longer context has seen is excluded in the shorter one. Contexts are worked out by their
-    oldest symbol, which keeps the working memory far below the size of the result.
-    """
-    shorter = [counts.sum(axis=tuple(range(k))) for k in range(1, ORDER + 1)]
-    result = np.empty(counts.shape, np.float32)
-    for oldest, longest in enumerate(counts):
-        bits = np.zeros(longest.shape)
-        open_ = np.ones(longest.shape, bool)
-        for level in (longest, *shorter):
-            left = np.where(open_, level, 0)
-            seen = left > 0
-            total, kinds = left.sum(-1, keepdims=True), seen.sum(-1, keepdims=True)
-            with np.errstate(divide="ignore", invalid="ignore"):
-                hit = np.log2(total + kinds) - np.log2(left)
-                escape = np.where(total > 0, np.log2(total + kinds) - np.log2(kinds), 0.0)
-            bits += np.where(seen, hit, np.where(open_, escape, 0.0))
-            open_ &= ~seen
-        remaining = open_.sum(-1, keepdims=True)
-        result[oldest] = bits + np.where(open_, np.log2(np.maximum(remaining, 1)), 0.0)
-    return result
+
+@dataclass
+class Level:
+    """The contexts of one length and the bytes seen after them; all in bits."""
+
+    strings: np.ndarray  # context and byte as one number, sorted
+    seen: np.ndarray  # log2 of how often each string occurred
+    contexts: np.ndarray  # sorted
+    total: np.ndarray  # per context, log2 of all its occurrences and escapes
+    escape: np.ndarray  # bits of an escape
+    # The same when a context of the next longer kind was left by an escape: what it has seen is ruled out here.
+    total_after: np.ndarray
+    escape_after: np.ndarray
+
+
+def _costs(occurrences: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A context spends one escape count per distinct byte it has seen; one with nothing left is passed for free."""
+    total = np.log2(np.maximum(occurrences + kinds, 1))
+    return total.astype(np.float32), np.where(kinds > 0, total - np.log2(np.maximum(kinds, 1)), 0).astype(np.float32)
+
+
+class Tree:
+    """The byte contexts of one language with their frozen counts, from the longest ones to the empty one."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        self.levels: list[Level] = []
+        longer = None
+        for k in range(ORDER, -1, -1):
+            strings, place = np.unique(codes & np.uint32((1 << 8 * (k + 1)) - 1), return_inverse=True)
+            seen = np.bincount(place, counts)
+            context, owner = np.unique(strings >> np.uint32(8), return_inverse=True)
+            occurrences, kinds = np.bincount(owner, seen), np.bincount(owner)
+            after = np.zeros(0), np.zeros(0)
+            if longer is not None:
+                # Whatever a longer context has seen, the shorter one has seen as well.
+                strings_before, contexts_before = longer
+                parent = _find(contexts_before & np.uint32((1 << 8 * k) - 1), context)[0]
+                child = _find(strings_before & np.uint32((1 << 8 * (k + 1)) - 1), strings)[0]
+                of = _find(strings_before >> np.uint32(8), contexts_before)[0]
+                after = (occurrences[parent] - np.bincount(of, seen[child]), kinds[parent] - np.bincount(of))
+            self.levels.append(Level(strings, np.log2(seen).astype(np.float32), context,
+                                     *_costs(occurrences, kinds), *_costs(*after)))
+            longer = strings, context
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """The exact code length of the last byte of each of ``codes`` after the bytes before it."""
+        bits = np.zeros(len(codes), np.float32)
+        open_, before = np.arange(len(codes)), np.full(len(codes), -1)
+        for k, level in zip(range(ORDER, -1, -1), self.levels):
+            string = codes[open_] & np.uint32((1 << 8 * (k + 1)) - 1)
+            context, known = _find(string >> np.uint32(8), level.contexts)
+            total, escape = level.total[context], np.where(known, level.escape[context], 0)
+            left = before >= 0
+            total[left], escape[left] = level.total_after[before[left]], level.escape_after[before[left]]
+            place, hit = _find(string, level.strings)
+            bits[open_] += np.where(hit, total - level.seen[place], escape)
+            open_, before = open_[~hit], np.where(known, context, -1)[~hit]
+        bits[open_] += np.log2(SYMBOLS - len(self.levels[-1].strings))
+        return bits
 
 
 @dataclass
 class LanguageModels:
-    """Frozen counts of each language: pairs of context numbers and how often each occurred."""
+    """One frozen tree for each language."""
 
     languages: list[str]
-    symbols: np.ndarray
-    counts: list[tuple[np.ndarray, np.ndarray]]
-
-    @cached_property
-    def table(self) -> np.ndarray:
-        """Code lengths per context and symbol, one column per language; each Python worker makes it once."""
-        table = np.empty((SYMBOLS ** (ORDER + 1), len(self.languages)), np.float32)
-        for column, (code, n) in enumerate(self.counts):
-            counts = np.zeros(len(table))
-            counts[code] = n
-            table[:, column] = code_lengths(counts.reshape((SYMBOLS,) * (ORDER + 1))).ravel()
-        return table
+    trees: list[Tree]
 
 
 def _training_texts(labelled: DataFrame, texts_per_language: int) -> DataFrame:
@@ -147,46 +160,34 @@ def _training_texts(labelled: DataFrame, texts_per_language: int) -> DataFrame:
 def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModels:
     """Models of the languages in ``labelled`` (columns ``doc_id, text, lang``).
 
-    Rows with a null text or language teach nothing. Counting runs in Spark tasks; the driver receives the summed
-    counts, at most ``SYMBOLS ** (ORDER + 1)`` numbers per language.
+    Rows with a null text or language teach nothing. Counting runs in Spark tasks; the driver receives one number
+    for each distinct string of four bytes in the sampled texts of a language.
     """
     sample = _training_texts(labelled.where("text is not null and lang is not null"), texts_per_language)
 
-    def count_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(256, np.int64)
-        for batch in batches:
-            data, ends = _flat(batch.column("text"))
-            seen += np.bincount(data[ends[0]:ends[-1]], minlength=256)
-        yield pa.RecordBatch.from_pydict({"byte": np.arange(256), "n": seen})
-
-    byte_counts = np.zeros(256, np.int64)
-    for row in sample.mapInArrow(count_bytes, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect():
-        byte_counts[row["byte"]] = row["n"]
-    symbols = symbol_table(byte_counts)
-
     def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, spoken = np.unique(np.array(batch.column("lang").to_pylist(), object), return_inverse=True)
-            for codes, begins, owners in blocks(batch.column("text"), symbols):
-                codes += np.repeat(spoken[owners], np.diff(np.append(begins, len(codes)))) * SYMBOLS ** (ORDER + 1)
-                found, n = np.unique(codes, return_counts=True)
-                lang, code = np.divmod(found, SYMBOLS ** (ORDER + 1))
+            for codes, begins, owners in blocks(batch.column("text")):
+                lang = np.repeat(spoken[owners], np.diff(np.append(begins, len(codes))))
+                found, n = np.unique(codes + (lang << 32), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(names[lang], pa.string()), pa.array(code), pa.array(n)], names=["lang", "code", "n"])
+                    [pa.array(names[found >> 32], pa.string()), pa.array(found & 0xFFFFFFFF), pa.array(n)],
+                    names=["lang", "code", "n"])
 
     summed = sample.mapInArrow(count_contexts, "lang string, code long, n long").groupBy("lang", "code").agg(
-        F.sum("n").alias("n")).toArrow()
-    languages = sorted(set(summed["lang"].to_pylist()))
-    where = np.array([languages.index(x) for x in summed["lang"].to_pylist()], np.int64)
-    code, n = summed["code"].to_numpy(), summed["n"].to_numpy()
-    return LanguageModels(languages, symbols, [(code[where == k], n[where == k]) for k in range(len(languages))])
+        F.sum("n").alias("n")).toPandas()
+    trees = {lang: Tree(rows["code"].to_numpy().astype(np.uint32), rows["n"].to_numpy()) for lang, rows in summed.groupby("lang")}
+    return LanguageModels(sorted(trees), [trees[lang] for lang in sorted(trees)])
 
 
 def text_bits(texts: pa.Array, model: LanguageModels) -> np.ndarray:
     """Bits that each language needs for each whole text."""
     bits = np.zeros((len(texts), len(model.languages)))
-    for codes, begins, owners in blocks(texts, model.symbols):
-        bits[owners] += np.add.reduceat(model.table[codes], begins, axis=0, dtype=np.float64)
+    for codes, begins, owners in blocks(texts):
+        distinct, place = np.unique(codes, return_inverse=True)
+        for column, tree in enumerate(model.trees):
+            bits[owners, column] += np.add.reduceat(tree.bits(distinct)[place], begins, dtype=np.float64)
     return bits
 
 

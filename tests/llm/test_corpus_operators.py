@@ -256,14 +256,37 @@ def test_mix_meets_targets(docs, texts, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def partial_matching(counts, text):
+    """Bits for the last byte of ``text``, by walking from the longest context to the empty one."""
+    bits, ruled_out = 0.0, set()
+    for k in range(language.ORDER, -1, -1):
+        after = {c[-1]: n for c, n in Counter({c[-k - 1:]: 0 for c in counts}).items() if c[:-1] == text[-k - 1:-1]}
+        for c, n in counts.items():
+            if c[-k - 1:-1] == text[-k - 1:-1]:
+                after[c[-1]] += n
+        left = {b: n for b, n in after.items() if b not in ruled_out}
+        total = sum(left.values()) + len(left)
+        if text[-1] in left:
+            return bits + np.log2(total / left[text[-1]])
+        if left:
+            bits += np.log2(total / len(left))
+        ruled_out |= set(left)
+    return bits + np.log2(language.SYMBOLS - len(ruled_out))
+
+
 def test_code_lengths_are_exact():
-    """Every context's code is complete: probabilities of all symbols sum to one."""
+    """Code lengths equal a plain walk through the contexts, and the chances of all bytes sum to one."""
     rng = np.random.default_rng(1)
-    shape = (language.SYMBOLS,) * (language.ORDER + 1)
-    counts = np.zeros(shape)
-    counts[tuple(rng.integers(0, 9, (4, 300)))] += 1
-    bits = language.code_lengths(counts)
-    assert np.allclose(np.exp2(-bits).sum(-1), 1)
+    text = np.concatenate((rng.integers(97, 103, 400), rng.integers(200, 256, 60), rng.integers(97, 100, 200))).astype(np.uint8)
+    codes, n = np.unique(language.contexts(text, np.array([0, 300])), return_counts=True)
+    tree = language.Tree(codes, n)
+    counts = {int(c).to_bytes(4): int(m) for c, m in zip(codes, n)}
+    others = [b for b in range(256) if not 65 <= b <= 90]
+    for context in (b"abc", b"aba", b"zab", b"zzc", b"zzz", b"\0\0\0", b"\0\0a"):
+        strings = [context + bytes([b]) for b in others]
+        bits = tree.bits(np.array([int.from_bytes(t) for t in strings], np.uint32))
+        assert np.isclose(np.exp2(-bits.astype(float)).sum(), 1, atol=1e-4)
+        assert np.allclose(bits, [partial_matching(counts, t) for t in strings], atol=1e-3)
 
 
 def test_languages_are_told_apart(spark, nothing):
