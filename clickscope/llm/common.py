@@ -24,14 +24,32 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def attach(rows: DataFrame, other: DataFrame, how: str, weight: Column | None = None) -> DataFrame:
-    """``rows`` joined with ``other`` on ``doc_id``, without moving texts if ``other`` is small.
+def with_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` with a column ``key_`` that only rows equal in ``doc_id`` and text share.
+
+    The key is the ``doc_id`` itself wherever that is unique. Rows without one, and rows that repeat one, get a hash of
+    both values instead, from 2^61 on, so they come behind all others.
+    """
+    ids = docs.select(docs["doc_id"].cast("long").alias("doc_id"))
+    again = stored(ids.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "repeated_ids")
+    number = docs["doc_id"].cast("long")
+    if again.isEmpty():
+        return docs.withColumn("key_", number)
+    hashed = F.shiftrightunsigned(F.xxhash64(number, docs["text"]), 3) + F.lit(1 << 61)
+    marked = attach(docs.withColumn("key_", number), again.select(F.col("doc_id").alias("key_"), F.lit(True).alias("again_")),
+                    "left", on="key_")
+    return marked.withColumn("key_", F.when(F.col("key_").isNull() | F.col("again_").isNotNull(), hashed).otherwise(
+        F.col("key_"))).select(*docs.columns, "key_")
+
+
+def attach(rows: DataFrame, other: DataFrame, how: str, weight: Column | None = None, on: str = "doc_id") -> DataFrame:
+    """``rows`` joined with ``other`` on one column, without moving texts if ``other`` is small.
 
     ``weight`` is how many numbers a row of ``other`` holds. Up to ``SMALL`` of them in all travel to the rows;
     beyond that both sides are shuffled.
     """
     size = other.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
-    return rows.join(F.broadcast(other) if size <= SMALL else other, "doc_id", how)
+    return rows.join(F.broadcast(other) if size <= SMALL else other, on, how)
 
 
 def replace_each(text: Column, characters: str, by: str = "") -> Column:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import attach, stored
+from clickscope.llm.common import attach, stored, with_keys
 from clickscope.sources.tables import read_table
 
 PHRASE_WORDS = 10
@@ -287,17 +287,20 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs``, all columns, with benchmark passages cut out of the texts.
 
     Documents without one stay as they are, and those of which no word is left are dropped. A column ``n_chars``
-    is set to the new length where the text changes.
+    is set to the new length where the text changes. Rows are told apart by ``doc_id`` and text, so a ``doc_id`` may be
+    null or repeat.
     """
-    hits = stored(find_passages(docs, benchmark).where(F.size("starts") > 0).select(
-        "doc_id", F.struct("starts", "ends").alias("passages_")).dropDuplicates(["doc_id"]), "benchmark_passages")
+    keyed = with_keys(docs)
+    found = find_passages(keyed.select(F.col("key_").alias("doc_id"), "text"), benchmark)
+    hits = stored(found.where(F.size("starts") > 0).select(
+        F.col("doc_id").alias("key_"), F.struct("starts", "ends").alias("passages_")).dropDuplicates(["key_"]), "benchmark_passages")
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([None if s is None else cut_words(t, s.tolist(), e.tolist())
                           for t, s, e in zip(text, starts, ends)], dtype=object)
 
-    marked = attach(docs, hits, "left", F.size("passages_.starts") * 2)
+    marked = attach(keyed, hits, "left", F.size("passages_.starts") * 2, "key_")
     # Only texts with a passage leave the JVM.
     hit = F.col("passages_").isNotNull()
     marked = marked.withColumn("cut_", cut(F.when(hit, F.col("text")), "passages_.starts", "passages_.ends"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import attach, running_total, stored, unit_hash, word_array
+from clickscope.llm.common import attach, running_total, stored, unit_hash, with_keys, word_array
 from clickscope.sources.tables import read_table
 
 WEIGHTS = (5, 2, 1)
@@ -74,7 +74,8 @@ def mix_sources(docs: DataFrame) -> DataFrame:
         begin = F.col("before") + earlier
         words = F.greatest(F.lit(0), F.least(F.col("size"), whole - begin))
         return F.struct(
-            training_position((begin + words / 2) / F.col("target"), F.col("drift")).alias("position"),
+            # A source without words has no target and no uses.
+            training_position(F.try_divide(begin + words / 2, F.col("target")), F.col("drift")).alias("position"),
             words.alias("words"))
 
     uses = F.array(*[use(F.col("source_size") * n) for n in range(MOST_PASSES)])
@@ -87,20 +88,17 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 def training_order(docs: DataFrame) -> DataFrame:
     """The documents, all columns, as a training run reads them: once per use and sorted by position.
 
-    Where a use takes only part of a document, its text is cut after that many words; a column ``n_chars`` is set
-    to the new length.
+    Texts stay whole. The document at which a source meets its target is used if at least half of it is within. A
+    ``doc_id`` may be null or repeat, and documents without words are not used.
     """
-    uses = stored(mix_sources(docs).where(F.size("passes") > 0).select(
-        "doc_id", "size", "passes").dropDuplicates(["doc_id"]), "mix_uses")
-    rows = attach(docs, uses.select("doc_id", F.struct("size", "passes").alias("uses_")), "inner",
-                  F.size("uses_.passes") * 2 + 1).withColumn("use_", F.explode("uses_.passes"))
-    cut = F.col("use_.words") < F.col("uses_.size")
-    text = F.array_join(F.slice(word_array(F.col("text")), 1, F.col("use_.words").cast("int")), " ")
-    rows = rows.withColumn("text", F.when(cut, text).otherwise(F.col("text")))
-    if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(cut, F.length("text")).otherwise(F.col("n_chars")).cast(
-            docs.schema["n_chars"].dataType))
-    return rows.orderBy("use_.position").select(*docs.columns)
+    keyed = with_keys(docs)
+    mixed = mix_sources(keyed.select(F.col("key_").alias("doc_id"), "text", "source"))
+    whole = F.filter("passes", lambda u: u["words"] * 2 >= F.col("size"))
+    # Rows equal in id, text and source share a key; each of them stands for itself.
+    uses = stored(mixed.select(F.col("doc_id").alias("key_"), whole.alias("uses_")).where(F.size("uses_") > 0)
+                  .dropDuplicates(["key_"]), "mix_uses")
+    rows = attach(keyed, uses, "inner", F.size("uses_") * 2 + 1, "key_").withColumn("use_", F.explode("uses_"))
+    return rows.orderBy("use_.position", "key_").select(*docs.columns)
 
 
 def mix_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import attach, stored
+from clickscope.llm.common import attach, stored, with_keys
 from clickscope.llm.graph import components
 from clickscope.llm.hashing import mixed, shared_keys, window_hashes, word_hashes
 from clickscope.sources.tables import read_table
@@ -32,6 +32,7 @@ FREQUENT = 20
 # The first turn finds nearly all groups; each further one costs more than the comparisons it saves.
 LEADER_TURNS = 1
 SKETCH_WORDS = 16
+NO_ID = (1 << 63) - 1
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -198,8 +199,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     Null and empty texts have no shingles and are linked with nothing. Documents with equal sets form one class
     and are represented by the smallest of them, so large groups of copies are compared once. Whole texts count;
-    other columns are ignored.
+    other columns are ignored. Rows that share a ``doc_id`` count as one document with several texts, and those without
+    one as a document behind all others.
     """
+    docs = docs.select(F.coalesce(docs["doc_id"].cast("long"), F.lit(NO_ID)).alias("doc_id"), docs["text"].alias("text"))
     found = stored(shared_keys(docs, _described, ["n_shingles", "name_a", "name_b"], count_only=True), "shingle_counts")
     name = ["name_a", "name_b"]
     classes = found.where("n_shingles > 0").groupBy(*name).agg(
@@ -211,13 +214,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = classes.join(groups, classes["doc_id"] == groups["node"], "left").select(
         *[F.col(n).alias(f"of_{n}") for n in name], F.coalesce("component", "doc_id").alias("component_id"))
     return found.join(placed, (found["name_a"] == placed["of_name_a"]) & (found["name_b"] == placed["of_name_b"]), "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), "n_shingles",
+        F.nullif(F.coalesce("component_id", "doc_id"), F.lit(NO_ID)).alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents, all columns, that are the first of their group of near duplicates."""
-    dropped = near_duplicates(docs).where("doc_id != component_id").select("doc_id").distinct()
-    return attach(docs, stored(dropped, "near_duplicates"), "left_anti").select(*docs.columns)
+    """The documents, all columns, that are the first of their group of near duplicates.
+
+    The first is the one with the smallest ``doc_id``. Rows whose ``doc_id`` is null or repeats come behind all others,
+    each judged by its own text, and of rows equal in both one stays.
+    """
+    keyed = with_keys(docs)
+    groups = near_duplicates(keyed.select(F.col("key_").alias("doc_id"), "text"))
+    dropped = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("key_")).distinct(), "near_duplicates")
+    kept = attach(keyed, dropped, "left_anti", on="key_")
+    # Only hashed keys can occur twice.
+    hashed = F.col("key_") >= 1 << 61
+    return kept.where(~hashed).union(kept.where(hashed).dropDuplicates(["key_"])).select(*docs.columns)
 
 
 def group_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -8,10 +8,12 @@ looked up.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickscope.llm.common import running_total, stored, unit_hash
+from clickscope.operators.ranking import cut_in_order, running_totals
 from clickscope.sources.tables import read_table
 
 SHARDS = 40
@@ -74,12 +76,14 @@ def bounded_loads(arcs: DataFrame, counts: DataFrame, rows: int, shards: int) ->
     )
 
 
-def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VIRTUAL_NODES,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per document: ``doc_id, size, text_crc32, shard, slot``.
 
     Shards hold equal numbers of rows, at most one apart; ``slot`` numbers the rows of a shard from 0 without
     gaps. Size is the UTF-8 length of the text plus a fixed overhead; a null text counts as empty. Repeated rows
-    are placed like any others, and other columns of ``docs`` are ignored. An empty table gives an empty result.
+    are placed like any others. Of the other columns of ``docs`` those named in ``keep`` are added. An empty table gives
+    an empty result.
     """
     spark = docs.sparkSession
     text = F.coalesce(docs["text"], F.lit(""))
@@ -87,7 +91,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
         docs["doc_id"].alias("doc_id"),
         (F.octet_length(text) + F.lit(ROW_OVERHEAD)).cast("long").alias("size"),
         F.crc32(F.encode(text, "UTF-8")).alias("text_crc32"),
-        unit_hash(F.lit("row"), docs["doc_id"]).alias("place"),
+        unit_hash(F.lit("row"), docs["doc_id"]).alias("place"), *keep,
     ), "shard_keys")
     arcs = stored(ring(spark, shards, virtual_nodes), "shard_ring")
     cell = 2 ** (63 - CELL_BITS)
@@ -105,7 +109,7 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
                            ["doc_id", "text_crc32", "size"], [], "rank")
     rank = F.col("rank") - F.col("start_rank")
     at_home = ranked.join(F.broadcast(loads), "arc").select(
-        "doc_id", "size", "text_crc32",
+        "doc_id", "size", "text_crc32", *keep,
         F.when(rank < F.col("own"), F.struct("shard", (F.col("base") + rank).alias("slot"))).alias("home"),
         (F.col("over_before") + rank - F.col("own")).alias("turn"),
     ).withColumn("step", F.when(F.col("home").isNull(), F.floor(F.col("turn") / width)))
@@ -120,10 +124,37 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, virtual_nodes: int = VI
     return at_home.join(F.broadcast(room), inside, "left").select(
         "doc_id", "size", "text_crc32",
         F.coalesce("home.shard", "to_shard").cast("int").alias("shard"),
-        F.coalesce("home.slot", F.col("first_slot") + F.col("turn") - F.col("free_before")).alias("slot"),
+        F.coalesce("home.slot", F.col("first_slot") + F.col("turn") - F.col("free_before")).alias("slot"), *keep,
     )
 
 
+def write_order(docs: DataFrame) -> DataFrame:
+    """Adds ``file_`` and ``row_``, the place of each row in the files that ``docs`` is read from.
+
+    Other rows are stored first, in the order they have.
+    """
+    try:
+        return docs.select("*", F.col("_metadata.file_name").alias("file_"), F.col("_metadata.row_index").alias("row_"))
+    except AnalysisException:
+        return write_order(stored(docs, "rows_in_order"))
+
+
+def shard_in_order(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The documents, all columns, with ``shard`` and ``slot``; each shard keeps the order of the table.
+
+    Columns that already have these names are replaced. A shard's rows come together, sorted by slot.
+    """
+    # Names of later files sort behind those of earlier ones, or are longer.
+    order = [F.length("file_"), F.col("file_"), F.col("row_")]
+    rows = write_order(docs.drop("shard", "slot"))
+    assigned = assign_shards(rows, shards, keep=("file_", "row_")).select("shard", "file_", "row_")
+    ranged = cut_in_order(assigned, order, "shard_order", "part")
+    slots = running_totals(ranged, ["shard"], "part", order, {"slot": F.lit(1)}).select(
+        "file_", "row_", "shard", (F.col("slot") - 1).alias("slot"))
+    return rows.join(slots, ["file_", "row_"]).drop("file_", "row_").repartitionByRange(
+        "shard", "slot").sortWithinPartitions("shard", "slot")
+
+
 def shard_documents(spark: SparkSession, table_dir: str) -> DataFrame:
     """All documents in 40 shards of equal row counts."""
     return with_law(assign_shards(read_table(spark, table_dir, "documents")))
