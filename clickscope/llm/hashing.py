@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Keys of a task are compared in blocks of about this many before anything is sent.
-BLOCK_KEYS = 600_000
+BLOCK_KEYS = 400_000
 BLOCK_TEXTS = 60_000
 # Text per range of keys; one range is compared in one piece of memory.
 RANGE_BYTES = 4 << 20
