@@ -3,35 +3,31 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.functions.hashing import key_hash, salt
+from clickscope.functions.time import with_time_features
 from clickscope.operators import evaluation as E
 from clickscope.operators import explain as L
+from clickscope.operators import mlp as M
+from clickscope.operators.sampling import labelled_unique
 from clickscope.plans.features import INDEXED_SLOT_NAMES, mixed_encode, modelling_rows, slot_columns
 from clickscope.plans.preparation import run_name
-from clickscope.plans.training import saved_model, training_rows
+from clickscope.plans.sample_track import load_model, train_local_mlp
+from clickscope.plans.training import job_results, saved_model, training_rows
 from clickscope.sources.storage import job_dir
 from clickscope.sources.tables import read_impressions
 
 SEED = 42
-BACKGROUND_SIZE = 1_500
 SAMPLES = 5_000
 
 
-def background_rows(train: DataFrame, n: int = BACKGROUND_SIZE, seed: int = SEED) -> DataFrame:
-    """The ``n`` training rows of smallest ``H(seed:background, id)``, ties by id (a top-n)."""
-    h = key_hash(salt(seed, "background"), "id")
-    return train.withColumn("__h", h).orderBy("__h", "id").limit(n).drop("__h")
-
-
 def explainer_background(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean and scale of each sample-track feature slot over a 1,500-row background of training rows."""
     rows = modelling_rows(read_impressions(spark, table_dir))
     wide, names = mixed_encode(rows, F.col("split") == "train")
-    background = background_rows(wide.where(F.col("split") == "train"))
+    background = L.background_rows(wide.where(F.col("split") == "train"))
     aggs = []
     for i, slot in enumerate(slot_columns(names)):
         aggs += [F.avg(slot).alias(f"m{i}"), F.stddev_pop(slot).alias(f"s{i}")]
@@ -65,7 +61,7 @@ def explain_model_rows(spark: SparkSession, table_dir: str, rows: DataFrame, mod
     """Surrogate explanations of ``rows`` (with a ``features`` vector) around the saved model."""
     features, classifier = _model_parts(model)
     train = training_rows(spark, table_dir).where(F.col("split") == "train")
-    background = features.transform(background_rows(train))
+    background = features.transform(L.background_rows(train))
     stats = L.background_stats(background, "features", INDEXED_SLOT_NAMES).orderBy("slot").collect()
     means = [r["mean"] for r in stats]
     scales = [r["scale"] for r in stats]
@@ -89,3 +85,33 @@ def explain_errors(spark: SparkSession, table_dir: str) -> DataFrame:
     out = f"{job_dir(spark, 'explain_errors', run_name(table_dir))}/drivers"
     drivers.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+def sample_track_explanations(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Surrogate weights of the sample track's worst test errors, in the slots of its own reloaded pipeline.
+
+    Copies are drawn around the background rows that the training job kept. A positive weight favours a click; weights
+    are per standard deviation of the slot.
+    """
+    folder = job_results(spark, table_dir, "train_local_mlp", train_local_mlp)
+    slots, weights, encoders = load_model(spark, folder)
+    predictions = spark.read.parquet(f"{folder}/predictions").withColumn("run", F.lit(1))
+    # At most five errors of each kind.
+    worst = E.worst_errors(predictions, ["run"], 5).select("id", "error_type", "y_score")
+    raw = labelled_unique(read_impressions(spark, table_dir).join(F.broadcast(worst.select("id")), "id", "left_semi"))
+    encoded = encoders.encode(with_time_features(raw), ["id"])
+    rows = encoded.select("id", array_to_vector(F.array(*slot_columns(slots))).alias("features"))
+    background = spark.read.parquet(f"{folder}/background").select(array_to_vector("features").alias("features"))
+    stats = L.background_stats(background, "features", slots).orderBy("slot").collect()
+
+    def score_copies(copies: DataFrame) -> DataFrame:
+        return M.score(copies.withColumn("point", F.col("x")), {0: weights}, "point", ["id", "sample", "x"]).withColumnRenamed("y_score", "target")
+
+    explained = L.explain_rows(rows, "features", score_copies, slots, [r["mean"] for r in stats], [r["scale"] for r in stats],
+                               SAMPLES, 10, SEED)
+    order = Window.partitionBy("id").orderBy(F.abs("weight").desc(), "feature")
+    out = f"{job_dir(spark, 'sample_track_explanations', run_name(table_dir))}/weights"
+    explained.join(F.broadcast(worst), "id").select(
+        "id", "error_type", "y_score", F.row_number().over(order).alias("rank"), "feature", "weight").write.mode(
+        "overwrite").parquet(out)
+    return spark.read.parquet(out)
