@@ -20,6 +20,7 @@ from clickscope.sources.storage import job_dir
 from clickscope.sources.tables import read_impressions
 
 SEED = 42
+BACKGROUND_SIZE = L.BACKGROUND_SIZE
 SAMPLES = 5_000
 
 
@@ -27,7 +28,7 @@ def explainer_background(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mean and scale of each sample-track feature slot over a 1,500-row background of training rows."""
     rows = modelling_rows(read_impressions(spark, table_dir))
     wide, names = mixed_encode(rows, F.col("split") == "train")
-    background = L.background_rows(wide.where(F.col("split") == "train"))
+    background = L.background_rows(wide.where(F.col("split") == "train"), BACKGROUND_SIZE)
     aggs = []
     for i, slot in enumerate(slot_columns(names)):
         aggs += [F.avg(slot).alias(f"m{i}"), F.stddev_pop(slot).alias(f"s{i}")]
@@ -61,7 +62,7 @@ def explain_model_rows(spark: SparkSession, table_dir: str, rows: DataFrame, mod
     """Surrogate explanations of ``rows`` (with a ``features`` vector) around the saved model."""
     features, classifier = _model_parts(model)
     train = training_rows(spark, table_dir).where(F.col("split") == "train")
-    background = features.transform(L.background_rows(train))
+    background = features.transform(L.background_rows(train, BACKGROUND_SIZE))
     stats = L.background_stats(background, "features", INDEXED_SLOT_NAMES).orderBy("slot").collect()
     means = [r["mean"] for r in stats]
     scales = [r["scale"] for r in stats]
