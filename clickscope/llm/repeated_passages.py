@@ -4,43 +4,41 @@ A passage repeats where 13 words in a row stand in two documents. The search goe
 
 1. Every window of 13 words names the smallest hash of the 7-word runs in it. Equal windows name the same run, so
    only windows whose run stands in several documents can repeat. Whole copies are settled right away.
-2. Neighbouring windows that name the same run travel together, as one snippet, to the shard of that run. There the
-   windows found in several documents are confirmed and compiled into an Aho-Corasick automaton, and all snippets
-   are streamed through it to locate every occurrence. A run that stands in very many places would fill its shard,
-   so its windows travel one by one instead, and are counted and found by a digest of their words.
-3. Occurrences behind the first document that has the window are removed from the text.
+2. Those windows are confirmed by a digest of all their words: blocks of documents send each of theirs once, and
+   windows that only one document has are dropped.
+3. Each block compiles the confirmed windows that stand in it into an Aho-Corasick automaton and streams its documents
+   through it, whole, to locate every occurrence. Those behind the first document that has the window are removed.
+
+A block holds about ``BLOCK_BYTES`` of text, which also bounds its automaton, however often a passage occurs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from hashlib import blake2b
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickscope.llm.common import attach, stored
+from clickscope.llm.common import stored, with_keys
 from clickscope.llm.hashing import shared_keys, window_hashes, word_hashes
 from clickscope.sources.tables import read_table
 
 WINDOW = 13
 RUN = 7
-SNIPPETS_PER_SHARD = 20_000
-# Runs with more snippets than this are searched window by window.
-SNIPPETS_PER_RUN = 1_000
+BLOCK_BYTES = 2 << 20
+_OTHER = np.uint64(0xA0761D6478BD642F)
 
 
-def named_runs(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each window the place and the hash of the run it names."""
-    runs = window_hashes(word_hashes(text), RUN)
+def named_runs(words: np.ndarray) -> np.ndarray:
+    """The hash of the run that each window names."""
+    runs = window_hashes(words, RUN)
     width = WINDOW - RUN + 1
     if len(runs) < width:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    place = np.lib.stride_tricks.sliding_window_view(runs, width).argmin(1) + np.arange(len(runs) - width + 1)
-    return place, runs[place]
+        return np.zeros(0, np.uint64)
+    return np.lib.stride_tricks.sliding_window_view(runs, width).min(1)
 
 
 def in_order(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,125 +53,77 @@ def in_order(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _described(text: bytes) -> tuple[np.ndarray, list[int]]:
     words = word_hashes(text)
     name = np.frombuffer(blake2b(words.tobytes(), digest_size=16).digest(), np.int64)
-    return in_order(named_runs(text)[1])[0], [len(words), *name.tolist()]
+    return in_order(named_runs(words))[0], [len(words), *name.tolist()]
 
 
-def snippets(text: bytes, shared: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """Run hash, first word and words of each stretch of windows that name one of the ``shared`` runs."""
-    place, runs = named_runs(text)
-    distinct, rank = in_order(runs)
+def open_windows(text: bytes, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places and two-part digests of the windows that name one of the ``shared`` runs."""
+    words = word_hashes(text)
+    distinct, rank = in_order(named_runs(words))
     change = np.zeros(len(distinct) + 1, np.int64)
     change[shared[::2]] += 1
     change[shared[1::2]] -= 1
-    known = np.cumsum(change)[rank] > 0
-    begins = np.flatnonzero(known & np.concatenate(([True], place[1:] != place[:-1])))
-    ends = np.flatnonzero(known & np.concatenate((place[1:] != place[:-1], [True])))
-    words = text.split()
-    for begin, end in zip(begins.tolist(), ends.tolist()):
-        yield int(runs[begin].view(np.int64)), begin, b" ".join(words[begin:end + WINDOW])
-
-
-def _cut_snippets(docs: DataFrame) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column("text").cast(pa.large_binary())
-            rows = [(doc, *s) for doc, text, shared in zip(batch.column("doc_id").to_pylist(), texts, batch.column("shared"))
-                    for s in snippets(text.as_py() or b"", shared.values.to_numpy())]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))],
-                ["doc_id", "run", "start", "words"])
-
-    return docs.select("doc_id", "text", "shared").mapInArrow(cut, "doc_id long, run long, start long, words binary")
-
-
-def first_documents(snippets: list[bytes], lowest: list[int], highest: list[int]) -> list[list[int | None]]:
-    """For each window of each snippet the first document that has it, or None if no two documents do.
-
-    ``lowest`` and ``highest`` are the smallest and largest document a snippet stands in.
+    places = np.flatnonzero(np.cumsum(change)[rank] > 0)
+    return places, window_hashes(words, WINDOW)[places], window_hashes(words ^ _OTHER, WINDOW)[places]
+
+
+WINDOWS = "window long, check int, block long, doc long, place int, last long"
+
+
+def _block_windows(texts: pa.Table, candidates: pa.Table) -> pa.Table:
+    """Each open window of a block once, with its first and last document there and its place in the first."""
+    shared = dict(zip(candidates["key"].to_pylist(), candidates["shared"].combine_chunks()))
+    parts = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))]
+    for key, text in zip(texts["key"].to_pylist(), texts["text"].cast(pa.large_binary())):
+        if key in shared:
+            places, *digest = open_windows(text.as_py(), shared[key].values.to_numpy())
+            parts.append((np.full(len(places), key), places, *digest))
+    doc, place, window, check = map(np.concatenate, zip(*parts))
+    order = np.lexsort((doc, window))
+    window = window[order]
+    new = np.ones(len(window), bool)
+    new[1:] = window[1:] != window[:-1]
+    first, last = order[new], order[np.append(new[1:], True)] if len(order) else order
+    return pa.table({
+        "window": window[new].view(np.int64), "check": (check[first] >> np.uint64(33)).astype(np.int32),
+        "block": np.full(len(first), texts["block"][0].as_py() if len(texts) else 0), "doc": doc[first],
+        "place": place[first].astype(np.int32), "last": doc[last]})
+
+
+def _clean_block(texts: pa.Table, repeats: pa.Table) -> pa.Table:
+    """The documents of a block without what earlier documents have.
+
+    ``repeats`` names one place in the block for each confirmed window, and the first document of all that has it. A
+    row without a place says that the whole document is a copy.
     """
     numbers: dict[bytes, int] = {}
-    texts = [tuple(numbers.setdefault(w, len(numbers)) for w in s.split(b" ")) for s in snippets]
-    seen: dict[tuple[int, ...], tuple[int, int]] = {}
-    for text, low, high in zip(texts, lowest, highest):
-        for k in range(len(text) - WINDOW + 1):
-            window = text[k:k + WINDOW]
-            before = seen.get(window, (low, high))
-            seen[window] = min(low, before[0]), max(high, before[1])
+    keys = texts["key"].to_pylist()
+    words = [(t.as_py() or b"").split() for t in texts["text"].cast(pa.large_binary())]
+    streams = {key: tuple([numbers.setdefault(w, len(numbers)) for w in found]) for key, found in zip(keys, words)}
+    copies = set()
     automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-    for window, (low, high) in seen.items():
-        if low < high:
-            automaton.add_word(window, low)
-    found: list[list[int | None]] = [[None] * (len(t) - WINDOW + 1) for t in texts]
+    for doc, place, first in zip(*[repeats[c].to_pylist() for c in ("doc", "place", "first")]):
+        if place is None:
+            copies.add(doc)
+        else:
+            automaton.add_word(streams[doc][place:place + WINDOW], first)
     if len(automaton):
         automaton.make_automaton()
-        for places, text in zip(found, texts):
-            for last, low in automaton.iter(text):
-                places[last - WINDOW + 1] = low
-    return found
-
-
-LOCATED = "run long, name long, first array<long>"
-
-
-def _search_shards(distinct: DataFrame, shards: int) -> DataFrame:
-    """For each window of each snippet the first document that has it, or null if no two documents do."""
-    def search(group: pa.Table) -> pa.Table:
-        found = first_documents(*[group[c].to_pylist() for c in ("words", "low", "high")])
-        return pa.table({"run": group["run"], "name": group["name"], "first": pa.array(found, pa.list_(pa.int64()))})
-
-    return distinct.groupBy(F.pmod(F.xxhash64("run"), F.lit(shards)).alias("shard")).applyInArrow(search, LOCATED)
-
-
-def _search_windows(distinct: DataFrame) -> DataFrame:
-    """The same as ``_search_shards`` for runs with any number of snippets; snippets without repeats are left out."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners, places, digests = [], [], []
-            for owner, text in enumerate(batch.column("words").to_pylist()):
-                words = text.split(b" ")
-                for k in range(len(words) - WINDOW + 1):
-                    owners.append(owner)
-                    places.append(k)
-                    digests.append(blake2b(b" ".join(words[k:k + WINDOW]), digest_size=16).digest())
-            rows = batch.select(["run", "name", "low", "high"]).take(pa.array(owners, pa.int64()))
-            yield pa.RecordBatch.from_arrays(
-                [*rows.columns, pa.array(places, pa.int32()), pa.array(digests, pa.binary())],
-                [*rows.schema.names, "place", "window"])
-
-    windows = stored(distinct.mapInArrow(
-        cut, "run long, name long, low long, high long, place int, window binary"), "frequent_windows")
-    # Stored, so that the join deals both sides anew and can split a window that very many snippets have.
-    firsts = stored(windows.groupBy("window").agg(F.min("low").alias("first"), F.max("high").alias("last")).where(
-        "first < last").select("window", "first"), "first_windows")
-    found = windows.join(firsts, "window").groupBy("run", "name").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", "first"))).alias("firsts"), F.max("place").alias("last"))
-    return found.select("run", "name", F.transform(
-        F.sequence(F.lit(0), "last"), lambda k: F.try_element_at("firsts", k)).alias("first"))
-
-
-def _locate(snippets: DataFrame) -> DataFrame:
-    """Per document the first and last starts (``begins, ends``) of stretches of windows an earlier one has."""
-    frequent = stored(snippets.groupBy("run").count().where(F.col("count") > SNIPPETS_PER_RUN).select("run"), "frequent_runs")
-
-    def distinct(how: str) -> DataFrame:
-        # At most one frequent run for every SNIPPETS_PER_RUN snippets.
-        return snippets.join(F.broadcast(frequent), "run", how).groupBy("run", "words").agg(
-            F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).withColumn("name", F.xxhash64("words"))
-
-    located = _search_shards(distinct("left_anti"), snippets.count() // SNIPPETS_PER_SHARD + 1)
-    if not frequent.isEmpty():
-        located = located.union(_search_windows(distinct("left_semi")))
-    places = snippets.select("doc_id", "run", "start", F.xxhash64("words").alias("name")).join(
-        located.where(F.exists("first", lambda d: d.isNotNull())), ["run", "name"])
-    later = F.filter(F.transform("first", lambda d, i: F.when(d < F.col("doc_id"), F.col("start") + i)),
-                     lambda s: s.isNotNull())
-    starts = stored(places.select("doc_id", later.alias("starts")).where(F.size("starts") > 0).groupBy("doc_id").agg(
-        F.array_sort(F.flatten(F.collect_list("starts"))).alias("starts")), "window_starts")
-    return starts.select(
-        "doc_id",
-        F.filter("starts", lambda s, i: (i == 0) | (F.get("starts", i - 1) != s - 1)).alias("begins"),
-        F.filter("starts", lambda s, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) != s + 1)).alias("ends"))
+    kept = []
+    for key, found in zip(keys, words):
+        if key in copies:
+            kept.append([])
+            continue
+        left, end = [], 0
+        for last, first in automaton.iter(streams[key]) if len(automaton) else ():
+            if first < key:
+                left += found[end:max(end, last + 1 - WINDOW)]
+                end = last + 1
+        kept.append(left + found[end:])
+    return pa.table({
+        "doc_id": texts["doc_id"], "n_words": pa.array([len(w) for w in words], pa.int64()),
+        "n_removed": pa.array([len(w) - len(k) for w, k in zip(words, kept)], pa.int64()),
+        "kept": pa.array([b" ".join(k) for k in kept], pa.binary()).cast(pa.string())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -181,45 +131,33 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     Every word inside a window of 13 words that also stands in a document with a smaller ``doc_id`` is removed.
     Windows are judged on the given texts, not on what is left of them. Null and empty texts have no words, and
-    texts under 13 words lose none. Rows that repeat a ``doc_id`` don't count as earlier documents. Other columns
-    are ignored.
+    texts under 13 words lose none. Rows whose ``doc_id`` is null or repeats come behind all others, in an order that
+    their id and text set; rows equal in both count as one document and keep or lose the same words. Other columns are
+    ignored.
     """
-    texts = docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text"))
-    found = stored(shared_keys(texts, _described, ["n_words", "name_a", "name_b"], count_only=False), "named_runs")
-    long_enough = found.where(F.col("n_words") >= WINDOW)
+    keyed = with_keys(docs.select(docs["doc_id"].cast("long").alias("doc_id"), docs["text"].alias("text")))
+    blocks = (keyed.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block")
+    texts = keyed.withColumnRenamed("key_", "key").select("doc_id", "key", "text", block)
+
+    found = stored(shared_keys(texts.select(F.col("key").alias("doc_id"), "text"), _described,
+                               ["n_words", "name_a", "name_b"], count_only=False), "named_runs")
+    long_enough = found.where(F.col("n_words") >= WINDOW).withColumnRenamed("doc_id", "key")
     name = ["name_a", "name_b"]
-    firsts = long_enough.groupBy(*name).agg(F.min("doc_id").alias("original"))
-    settled = stored(long_enough.join(firsts, name).select(
-        "doc_id", "shared", (F.col("doc_id") > F.col("original")).alias("is_copy")), "passage_copies")
-    open_ = settled.where(~F.col("is_copy") & (F.size("shared") > 0)).select("doc_id", "shared").dropDuplicates(["doc_id"])
-    cut = stored(_cut_snippets(attach(texts, open_, "inner", F.size("shared"))), "snippets")
-    starts = _locate(cut).select("doc_id", "begins", "ends", F.lit(False).alias("is_copy"))
-    none = F.array().cast("array<bigint>")
-    copies = settled.where("is_copy").select("doc_id", none.alias("begins"), none.alias("ends"), "is_copy").distinct()
-    removed = stored(starts.union(copies), "repeated_windows")
-
-    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, gone, kept = [], [], []
-            for text, begins, ends, copy in zip(batch.column("text").cast(pa.large_binary()), batch.column("begins"),
-                                                batch.column("ends"), batch.column("is_copy").to_pylist()):
-                words = (text.as_py() or b"").split()
-                sizes.append(len(words))
-                if copy:
-                    words = []
-                elif begins.is_valid:
-                    change = np.zeros(len(words) + 1, np.int64)
-                    change[begins.values.to_numpy()] += 1
-                    np.subtract.at(change, ends.values.to_numpy() + WINDOW, 1)
-                    words = [words[k] for k in np.flatnonzero(np.cumsum(change[:-1]) == 0)]
-                gone.append(sizes[-1] - len(words))
-                kept.append(b" ".join(words))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
-
-    return attach(texts, removed, "left", F.size("begins") * 2 + 1).select("doc_id", "text", "begins", "ends", "is_copy").mapInArrow(
-        clean, "doc_id long, n_words long, n_removed long, kept string")
+    originals = long_enough.groupBy(*name).agg(F.min("key").alias("original"))
+    settled = stored(long_enough.join(originals, name).select(
+        "key", block, "shared", (F.col("key") > F.col("original")).alias("is_copy")), "passage_copies")
+
+    candidates = settled.where(~F.col("is_copy") & (F.size("shared") > 0)).select("key", "block", "shared")
+    windows = texts.groupBy("block").cogroup(candidates.groupBy("block")).applyInArrow(_block_windows, WINDOWS)
+    everywhere = Window.partitionBy("window", "check")
+    confirmed = windows.withColumn("first", F.min("doc").over(everywhere)).where("first < last").select(
+        "block", "doc", "place", "first")
+    copies = settled.where("is_copy").select(
+        "block", F.col("key").alias("doc"), F.lit(None).cast("int").alias("place"), F.lit(None).cast("long").alias("first"))
+    repeats = stored(confirmed.union(copies.distinct()), "repeated_windows")
+    return texts.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(
+        _clean_block, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def clean_documents(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -123,25 +123,30 @@ def test_repeated_passages_equal_brute_force(docs, texts, nothing):
     assert repeated_passages.remove_repeats(nothing).count() == 0
 
 
-def test_frequent_line_is_not_searched_in_one_piece(spark, monkeypatch):
+def test_frequent_line_is_searched_in_many_blocks(spark, monkeypatch):
     """A line of 12 words in 1,500 invented texts, each time between other words, some of them equal by chance."""
     rng = np.random.default_rng(6)
     line = " ".join(f"line{k}" for k in range(12))
     make = lambda: " ".join(f"w{k}" for k in rng.integers(0, 100_000, 12))
     texts = [f"{make()} a{rng.integers(900)} {line} b{rng.integers(900)} {make()}" for _ in range(1500)]
-    search = repeated_passages.first_documents
-
-    def bounded(snippets, lowest, highest):
-        assert len(snippets) <= 1000
-        return search(snippets, lowest, highest)
-
-    monkeypatch.setattr(repeated_passages, "first_documents", bounded)
+    monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", 20_000)
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     expected = without_repeats(texts)
     assert {r[0]: tuple(r[1:]) for r in repeated_passages.remove_repeats(docs).collect()} == expected
     assert 500 < sum(e[1] > 0 for e in expected.values()) < 1500
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    """Invented rows: two texts share an id and both repeat a passage of the first document; one id is missing."""
+    words = [f"w{k}" for k in range(60)]
+    passage = " ".join(words[:20])
+    rows = [(1, " ".join(words[:30])), (2, f"{passage} left"), (2, f"other {passage}"), (None, f"{passage} too"),
+            (3, "same words " * 9), (3, "same words " * 9)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["kept"]) for r in got) == [
+        (0, "too"), (1, rows[0][1]), (2, "left"), (2, "other"), (3, rows[4][1].strip()), (3, rows[4][1].strip())]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 200])
 def test_benchmark_passages_equal_brute_force(spark, docs, texts, nothing, block_bytes):
     items = [(1, texts[45]), (2, "One!"), (3, None), (4, texts[70][10:150]), (5, "not in any text"), (5, "A b, c")]
