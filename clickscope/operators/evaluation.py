@@ -76,8 +76,13 @@ def roc_auc(pred: DataFrame, groups: Sequence[str], bits: int = DEFAULT_BUCKET_B
 
     ``(groups, positives, negatives, roc_auc)``; AUC is null when a class is absent.
     """
-    counts = score_counts(pred, groups).withColumn("__b", unit_bucket(SCORE, bits))
-    cum = running_totals(counts, groups, "__b", [F.col(SCORE).asc()], {"neg_upto": F.col("neg")})
+    return roc_auc_of_counts(score_counts(pred, groups), groups, bits)
+
+
+def roc_auc_of_counts(counts: DataFrame, groups: Sequence[str], bits: int = DEFAULT_BUCKET_BITS) -> DataFrame:
+    """:func:`roc_auc` of rows that were already counted per group and distinct score, as ``pos`` and ``neg``."""
+    bucketed = counts.withColumn("__b", unit_bucket(SCORE, bits))
+    cum = running_totals(bucketed, groups, "__b", [F.col(SCORE).asc()], {"neg_upto": F.col("neg")})
     per_group = cum.groupBy(*groups).agg(
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("negatives"),
