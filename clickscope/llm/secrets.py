@@ -113,30 +113,36 @@ def _decoded(run: str) -> bytes:
     return base64.b64decode(run + "=" * (-len(run) % 4))
 
 
-def _key_sizes(run: str) -> list[int]:
-    """How many bytes a key at the start of a base64 run may have by its own lengths, the likeliest first."""
-    head = _decoded(run[:24])
+def _piece(run: str, first: int, at: int, size: int) -> bytes:
+    """``size`` bytes from byte ``at`` on of the base64 that starts at ``first``; only that part is decoded."""
+    skip = at // 3
+    return _decoded(run[first + 4 * skip:first + (at + size + 2) // 3 * 4])[at - 3 * skip:][:size]
+
+
+def _key_sizes(run: str, first: int) -> list[int]:
+    """How many bytes a key at place ``first`` of a base64 run may have by its own lengths, the likeliest first."""
+    head = _piece(run, first, 0, 18)
     if head[0] == 0x30:
         outer = _tlv(head, 0, 1 << 40)
         return [outer[2]] if outer else []
     private = head.startswith(SSH_MAGIC)
     if not private and not head[4:].startswith(SSH_TYPES):
         return []
-    data, ends = _decoded(run), []
-    at, fields = (len(SSH_MAGIC), 3) if private else (0, len(data))
-    while fields and at + 4 <= len(data):
-        size = int.from_bytes(data[at:at + 4])
+    total, ends = (len(run) - first) * 3 // 4, []
+    at, fields = (len(SSH_MAGIC), 3) if private else (0, total)
+    while fields and at + 4 <= total:
+        size = int.from_bytes(_piece(run, first, at, 4))
         # The next key of a list begins with its type again.
-        if at + 4 + size > len(data) or ends and not private and data[at + 4:at + 4 + size].startswith(SSH_TYPES):
+        if at + 4 + size > total or ends and not private and _piece(run, first, at + 4, min(size, 32)).startswith(SSH_TYPES):
             break
         at, fields = at + 4 + size, fields - 1
         ends.append(at)
         if private and len(ends) == 3:
             # The number of keys, then each public key and one private part.
-            fields, at = int.from_bytes(data[at:at + 4]) + 1, at + 4
+            fields, at = int.from_bytes(_piece(run, first, at, 4)) + 1, at + 4
     if private:
         # A private key that was cut off still counts, with all that is there.
-        return [at, len(data)] if not fields else [len(data)]
+        return [at, total] if not fields else [total]
     return ends[:0:-1]
 
 
@@ -157,7 +163,7 @@ def encoded_keys(text: str, start: int, end: int) -> Iterator[tuple[int, int, st
     for begin, first in zip(begins, firsts):
         if first < done or not run.startswith(KEY_STARTS, first) or len(run) - first < MIN_ENCODED:
             continue
-        for size in _key_sizes(run[first:]):
+        for size in _key_sizes(run, first):
             last = first + -(-size * 4 // 3)
             if last in line_ends and (kind := key_kind(_decoded(run[first:last]))):
                 yield begin, line_ends[last], kind
