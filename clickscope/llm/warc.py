@@ -2,7 +2,7 @@
 
 Each record is a gzip member of its own whose header also tells its compressed length. A reader therefore
 inflates only the record's headers, checks them against the filters Spark pushed down, and jumps over payloads
-that nobody asked for. Members without that length and plain archives are read too.
+that nobody asked for. Members without that length, also those that hold many records, and plain archives are read too.
 """
 
 from __future__ import annotations
@@ -111,6 +111,14 @@ class _Member:
                 break
         return b""
 
+    def skip(self, size: int) -> bytes:
+        """Moves ``size`` bytes on and returns what was read beyond them."""
+        while size > 0 and (piece := self.read()):
+            if len(piece) > size:
+                return piece[size:]
+            size -= len(piece)
+        return b""
+
     def close(self) -> None:
         """Moves the file behind this member, without inflating the rest if its length is known."""
         if self.body:
@@ -124,46 +132,70 @@ class _Member:
 class _Plain:
     """The content of an archive that is not compressed, from the file's place on."""
 
+    body = 0
+
     def __init__(self, file):
-        self.file, self.start = file, file.tell()
+        self.file = file
 
     def read(self) -> bytes:
         return self.file.read(CHUNK)
 
+    def skip(self, size: int) -> bytes:
+        self.file.seek(min(self.file.tell() + size, self.file.size()))
+        return b""
+
     def close(self) -> None:
         pass
 
 
+def _next_head(part: _Member | _Plain, rest: bytes) -> tuple[bytes, bytes]:
+    """The next record's headers, empty at the end of ``part``, and what was read beyond them."""
+    rest = rest.lstrip(b"\r\n")
+    while b"\r\n\r\n" not in rest and (more := part.read()):
+        rest = (rest + more).lstrip(b"\r\n")
+    head, _, rest = rest.partition(b"\r\n\r\n")
+    return head, rest
+
+
 def read_records(file, wanted, with_payload: bool) -> Iterator[dict]:
     """Records whose headers pass ``wanted``. Headers are parsed first; other payloads are never assembled."""
     compressed = file.read(2) == b"\x1f\x8b"
     file.seek(0)
     while file.tell() < file.size():
         part = _Member(file) if compressed else _Plain(file)
-        head = part.read()
-        while b"\r\n\r\n" not in head and (more := part.read()):
-            head += more
-        head, _, payload = head.partition(b"\r\n\r\n")
-        named = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-        named = {k.lower(): v for k, v in named.items()}
-        row = {field: named.get(header.lower()) for field, header in HEADERS.items()}
-        length = int(named.get("content-length", 0))
-        if row["payload_digest"]:
-            row["payload_digest"] = row["payload_digest"].removeprefix("sha256:")
-        row["payload_length"] = int(row["payload_length"] or length)
-        if wanted(row):
-            if with_payload:
-                pieces, have = [payload], len(payload)
+        head, rest = _next_head(part, b"")
+        while head:
+            lines = [line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:]]
+            named = {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+            row = {field: named.get(header.lower()) for field, header in HEADERS.items()}
+            length = int(named.get("content-length", 0))
+            if row["payload_digest"]:
+                row["payload_digest"] = row["payload_digest"].removeprefix("sha256:")
+            row["payload_length"] = int(row["payload_length"] or length)
+            found = wanted(row)
+            if found and with_payload:
+                pieces, have = [rest], len(rest)
                 while have < length and (more := part.read()):
                     pieces.append(more)
                     have += len(more)
-                row["payload"] = b"".join(pieces)[:length]
-            yield row
-        if not compressed:
-            file.seek(part.start + len(head) + 4 + length + 4)
+                content = b"".join(pieces)
+                row["payload"], rest = content[:length], content[length:]
+            elif not part.body:
+                rest = rest[length:] if len(rest) >= length else part.skip(length - len(rest))
+            if found:
+                yield row
+            if part.body:
+                # A member that tells its length holds one record.
+                break
+            head, rest = _next_head(part, rest)
         part.close()
 
 
+def _store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder; ``s3a`` is what Hadoop calls ``s3``."""
+    return fs.FileSystem.from_uri("s3" + uri.removeprefix("s3a") if uri.startswith("s3a://") else uri)
+
+
 @dataclass
 class Files(InputPartition):
     paths: list[str]
@@ -184,7 +216,7 @@ class WarcReader(DataSourceReader):
 
     def partitions(self) -> list[Files]:
         """Files in groups of about ``FILE_BYTES``. If the folder lists committed files, only those count."""
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = _store(self.path)
         found = store.get_file_info(fs.FileSelector(path, recursive=True))
         lists = [f.path for f in found if COMMITTED in f.path and f.is_file]
         committed = {name for p in lists for name in json.loads(store.open_input_stream(p).read())}
@@ -205,7 +237,7 @@ class WarcReader(DataSourceReader):
             return all(row[field] is not None and compare[kind](row[field], value)
                        for field, kind, value in self.filters)
 
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = _store(self.path)
         names = self.schema.names
         types = [pa.binary() if n == "payload" else pa.int64() if n == "payload_length" else pa.string() for n in names]
         rows, size = [], 0
@@ -238,7 +270,7 @@ class WarcWriter(DataSourceArrowWriter):
         self.path = path
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> Written:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = _store(self.path)
         store.create_dir(path)
         files, out = [], None
         for batch in batches:
@@ -255,7 +287,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(files)
 
     def commit(self, messages: list[Written | None]) -> None:
-        store, path = fs.FileSystem.from_uri(self.path)
+        store, path = _store(self.path)
         store.create_dir(f"{path}/{COMMITTED}")
         names = [name for m in messages if m for name in m.files]
         with store.open_output_stream(f"{path}/{COMMITTED}/{uuid.uuid4().hex}.json") as out:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 
@@ -53,6 +54,22 @@ def test_plain_archives_are_read(spark, tmp_path):
     assert [bytes(r["payload"]) for r in got] == [r["payload"] for r in records]
 
 
+@pytest.mark.parametrize("members", [[4], [1, 3], [1, 1, 1, 1]])
+def test_gzip_members_of_many_records_are_read(spark, tmp_path, members):
+    """Invented records, the second without blanks behind the colons of its headers."""
+    records = [{"record_id": str(k), "record_type": "response", "payload": b"\r\n x" * k} for k in (3, 70_000, 0, 9)]
+    stored = list(map(warc.record_bytes, records))
+    stored[1] = stored[1].replace(b"WARC-Type: ", b"WARC-Type:").replace(b"Content-Length: ", b"Content-Length:")
+    parts = iter(stored)
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(gzip.compress(b"".join(next(parts) for _ in range(n))) for n in members))
+    warc.use_warc(spark)
+    table = spark.read.format("warc").load(str(tmp_path))
+    assert [bytes(r["payload"]) for r in table.collect()] == [r["payload"] for r in records]
+    headers = spark.read.format("warc").schema("record_id string, payload_length long").load(str(tmp_path))
+    assert [tuple(r) for r in headers.collect()] == [(r["record_id"], len(r["payload"])) for r in records]
+    assert table.where("record_id = '9'").count() == 1
+
+
 def test_secrets(spark):
     """All credentials here are made up for this test."""
     header = base64.urlsafe_b64encode(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()).decode().rstrip("=")
