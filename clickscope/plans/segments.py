@@ -7,8 +7,11 @@ a third of all rows reaches the shuffle as one row per task and distinct score.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +22,15 @@ from clickscope.operators.sampling import labelled_unique
 from clickscope.plans.evaluation import scored
 from clickscope.plans.features import WHOLE_TABLE_CATEGORICALS, test_flag
 from clickscope.plans.profiling import IMPRESSIONS_WITH_TIME_SQL
+from clickscope.schema import MODEL_CATEGORICALS
+from clickscope.sources.storage import job_dir
 from clickscope.sources.tables import read_impressions
 
 SEGMENT = ["run_id", "column_name", "__value"]
 MIN_TRAIN_ROWS = 20
+MIN_PARTITIONS = 8
+# Rows whose pairs of values are counted together.
+BLOCK_ROWS = 500_000
 
 
 def value_key(value: Column) -> Column:
@@ -55,6 +63,45 @@ def error_segments(spark: SparkSession, table_dir: str) -> DataFrame:
     return segment_errors(scored(spark, table_dir), impressions, WHOLE_TABLE_CATEGORICALS)
 
 
+def _count_crosses(pairs: list[tuple[int, int]], columns: int):
+    """Counts each pair of values in blocks of rows, as arrays, so that no row is copied for every pair of columns."""
+
+    def count(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(held)
+        # Rows of a kind agree in click and side.
+        kinds, kind = np.unique(table["click"].to_numpy().astype(np.int64) * 2 + table["__test"].to_numpy(), return_inverse=True)
+        codes = [np.unique(table[f"__{i}"].to_numpy(), return_inverse=True) for i in range(columns)]
+        for n, (a, b) in enumerate(pairs):
+            (values_a, at_a), (values_b, at_b) = codes[a], codes[b]
+            key = (at_a * len(values_b) + at_b) * len(kinds) + kind
+            if len(values_a) * len(values_b) * len(kinds) <= 4 * len(key):
+                counts = np.bincount(key)
+                found = np.flatnonzero(counts)
+                counts = counts[found]
+            else:
+                found, counts = np.unique(key, return_counts=True)
+            cross, which = np.divmod(found, len(kinds))
+            starts = np.flatnonzero(np.concatenate(([True], cross[1:] != cross[:-1])))
+            test, click = kinds[which] & 1 == 1, kinds[which] >> 1
+            sums = [np.add.reduceat(counts * part, starts) for part in (~test, ~test * click, test & (click == 1), test & (click == 0))]
+            yield pa.RecordBatch.from_arrays([pa.array(v) for v in (
+                np.full(len(starts), n, np.int32), values_a[cross[starts] // len(values_b)], values_b[cross[starts] % len(values_b)],
+                *sums)], names=["pair", "value_a", "value_b", "n", "clicks", "pos", "neg"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= BLOCK_ROWS:
+                yield from count(held)
+                held, n = [], 0
+        if n:
+            yield from count(held)
+
+    return run
+
+
 def crossed_aucs(rows: DataFrame, columns: tuple[str, ...], is_test: Column, min_rows: int = MIN_TRAIN_ROWS) -> DataFrame:
     """How well the click rates of two columns' combined values rank test rows, against each column alone.
 
@@ -66,13 +113,11 @@ def crossed_aucs(rows: DataFrame, columns: tuple[str, ...], is_test: Column, min
     hashed = rows.select("click", is_test.alias("__test"), *[F.xxhash64(value_key(F.col(c))).alias(f"__{i}")
                                                              for i, c in enumerate(columns)])
     pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    crossed = hashed.select("click", "__test", F.inline(F.array(*[
-        F.struct(F.lit(n).alias("pair"), F.col(f"__{a}").alias("value_a"), F.col(f"__{b}").alias("value_b"))
-        for n, (a, b) in enumerate(pairs)])))
-    test, train = F.col("__test"), ~F.col("__test")
-    counts = crossed.groupBy("pair", "value_a", "value_b").agg(
-        F.count_if(train).alias("n"), F.coalesce(F.sum(F.when(train, F.col("click"))), F.lit(0)).alias("clicks"),
-        F.count_if(test & (F.col("click") == 1)).alias("pos"), F.count_if(test & (F.col("click") == 0)).alias("neg"))
+    # Counted once and stored: pools, rates and ranks all follow from these counts.
+    path = f"{job_dir(rows.sparkSession, 'crossed_values')}/counts"
+    hashed.mapInArrow(_count_crosses(pairs, len(columns)), "pair int, value_a long, value_b long, n long, clicks long, pos long, neg long").groupBy(
+        "pair", "value_a", "value_b").agg(*[F.sum(c).alias(c) for c in ("n", "clicks", "pos", "neg")]).write.parquet(path)
+    counts = rows.sparkSession.read.parquet(path)
     rare = F.col("n") < min_rows
     pools = counts.groupBy("pair").agg(F.coalesce(
         F.try_divide(F.sum(F.when(rare, F.col("clicks"))), F.sum(F.when(rare, F.col("n")))),
@@ -90,7 +135,10 @@ def crossed_aucs(rows: DataFrame, columns: tuple[str, ...], is_test: Column, min
 
 def feature_crosses(spark: SparkSession, table_dir: str) -> DataFrame:
     """Pairs of columns whose combined value predicts clicks better than either alone: candidates for new features."""
-    rows = with_time_features(labelled_unique(read_impressions(spark, table_dir)))
+    impressions = read_impressions(spark, table_dir).select("id", "click", "hour", *MODEL_CATEGORICALS)
+    # Few files may hold many rows.
+    n = MIN_PARTITIONS + impressions.count() // BLOCK_ROWS
+    rows = with_time_features(labelled_unique(impressions.repartition(n, "id")))
     return crossed_aucs(rows, WHOLE_TABLE_CATEGORICALS, test_flag())
 
 
