@@ -27,8 +27,6 @@ SYMBOLS = 230
 # Language models are counted on about this many texts of each language.
 TEXTS_PER_LANGUAGE = 3_000
 MIN_SCORE = 0.5
-# The usual code length of a language is taken from about this many texts.
-TEXTS_FOR_USUAL = 1_000
 # A text that needs more than this many times the usual bits is in none of the languages. Short texts vary more, so
 # every text may spend as much as if it were a little longer.
 FAR, SPARE_BYTES = 2.0, 8
@@ -230,10 +228,13 @@ def held_out(doc_id: str = "doc_id"):
 
 
 def usual_bits(labelled: DataFrame, model: LanguageModels) -> dict[str, float]:
-    """The median bits per byte of each language's texts, for texts that ``model`` did not learn from."""
-    sample = _training_texts(labelled.where("text is not null and lang is not null"), TEXTS_FOR_USUAL)
-    rates = predict_languages(sample, model).where("lang_pred = lang").groupBy("lang").agg(
-        F.median(F.col("lang_bits") / F.octet_length("text")).alias("usual"))
+    """The median bits per byte of each language's texts, to three digits, over all texts that are given.
+
+    ``model`` should not have learned from them. Rounding keeps the distinct values of a language few.
+    """
+    known = labelled.where("text is not null and lang is not null").select("lang", "text")
+    rates = predict_languages(known, model).where("lang_pred = lang").groupBy("lang").agg(
+        F.median(F.round(F.col("lang_bits") / F.octet_length("text"), 3)).alias("usual"))
     return {row["lang"]: row["usual"] for row in rates.collect()}
 
 

@@ -353,3 +353,16 @@ def test_word_hashes_see_words():
     assert one.tolist() == other.tolist() and one[0] == one[2] != one[1]
     assert hashing.word_hashes(b"AB", True).tolist() == hashing.word_hashes(b"ab", True).tolist()
     assert len(hashing.word_hashes(b" \n")) == 0
+
+
+def test_usual_code_length_is_the_median_of_all_texts(spark):
+    # Made-up texts of two languages; most are short, so a part of them has another median.
+    docs = spark.range(2400).selectExpr(
+        "id as doc_id", "if(id % 2 = 0, 'xa', 'xb') as lang",
+        "concat(if(id % 2 = 0, 'tho wer ing ', 'zup lla ror '), repeat(if(id % 2 = 0, 'ck', 'ue'), cast(id % 37 as int)), id * id) as text")
+    model = language.fit_languages(docs.where("doc_id < 200"))
+    rates = {}
+    for r in language.predict_languages(docs, model).where("lang_pred = lang").collect():
+        rates.setdefault(r["lang"], []).append(round(r["lang_bits"] / len(r["text"]), 3))
+    usual = language.usual_bits(docs, model)
+    assert usual == pytest.approx({k: float(np.median(v)) for k, v in rates.items()}, abs=2e-3 / 2)
