@@ -22,7 +22,7 @@ from clickscope.llm.common import attach, stored, with_keys
 from clickscope.sources.tables import read_table
 
 PHRASE_WORDS = 10
-SHARD_WORDS = 1_000_000
+SHARD_WORDS = 250_000
 SAMPLE_EVERY = 8
 BENCHMARK_BLOCK_BYTES = 16 << 20
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
