@@ -11,17 +11,20 @@ from pyspark.sql import types as T
 from clickscope.sources.storage import path_kind
 
 BATCH = "batch"
+# A batch looks up its keys among those of all earlier ones, so a stream that has much to catch up on takes few, large batches.
+BATCH_BYTES = 1_000_000_000
 
 
 def landing_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the Parquet files of ``table`` landing in ``folder``.
 
     ``<folder>/<table>.parquet`` may be a folder of part files or a single
-    file; new files are picked up in arrival order, a bounded number per batch.
+    file; new files are picked up in arrival order. A batch takes up to ``BATCH_BYTES`` of them, or the given number.
     """
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if max_files_per_trigger is None else ("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*limit)
     kind = path_kind(spark, path)
     if kind is None:
         raise FileNotFoundError(path)

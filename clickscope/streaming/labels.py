@@ -3,7 +3,8 @@
 Rows of each stream land in the order of ``received_at``, give or take ``DISORDER_HOURS``. So once a stream has passed a row's
 time by the matching window, it can't bring a partner for that row any more. Until then the row waits in a state table,
 which every batch reads and writes anew under its own number; a batch that is repeated after a stop finds the state its
-first attempt found. The state holds a few days of rows however long the streams run.
+first attempt found. The state holds a few days of rows however long the streams run. Where many files wait, batches are
+large, so it is written seldom.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def match(requests: DataFrame, clicks: DataFrame) -> tuple[DataFrame, DataFrame]
     )
 
 
-def label_stream(spark: SparkSession, landing: str, out: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+def label_stream(spark: SparkSession, landing: str, out: str, files_per_batch: int | None = None) -> tuple[DataFrame, DataFrame]:
     """``(labelled requests, clicks without a request)`` after everything available has been processed.
 
     A request is written once, as soon as it is clicked or can't be any more. Those that still wait at the end are

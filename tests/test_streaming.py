@@ -56,3 +56,12 @@ def test_day_upserts_equal_one_aggregate_and_reruns_change_nothing(spark, sf0001
     assert_same(U.merged(spark, store).select("column_name", "value", "impressions", "clicks", "ctr"),
                 U.UPSERT_CATEGORY_STATS_SQL, sf0001)
     assert isinstance(days[0], dt.date)
+
+
+def test_files_that_wait_are_taken_in_one_batch(spark, landing):
+    folder, df, days = landing
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    for d in days[:4]:
+        _land(df, folder, [d])
+    J.ingest_stream(spark, folder, out)
+    assert [r["batch"] for r in spark.read.parquet(f"{out}/typed").select("batch").distinct().collect()] == [0]
