@@ -58,11 +58,14 @@ def hourly_ctr_stream(spark: SparkSession, landing: str, out: str, table: str =
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ts = event_timestamp("hour")
-        valid = batch.where(F.col("click").isin(0, 1)).withColumn("hour_start", ts).where(F.col("hour_start").isNotNull())
+        # Copies are found among these few columns of fixed width, which takes no sorting.
+        valid = batch.where(F.col("click").isin(0, 1)).select("id", "click", "received_at", ts.alias("hour_start")).where(
+            F.col("hour_start").isNotNull())
         fresh = unseen(R.one_copy_per_key(valid), f"{out}/seen", batch_id)
         tagged = fresh.withColumn("late", F.col("received_at") > F.col("hour_start") + lateness)
-        write_batch(tagged.select("id"), f"{out}/seen", batch_id)
-        counts = tagged.groupBy("hour_start").agg(
+        write_batch(tagged, f"{out}/seen", batch_id)
+        stored = batch.sparkSession.read.schema(tagged.schema).parquet(f"{out}/seen/{BATCH}={batch_id}")
+        counts = stored.groupBy("hour_start").agg(
             F.count_if(~F.col("late")).alias("impressions"),
             F.sum(F.when(~F.col("late"), F.col("click")).otherwise(0)).cast("long").alias("clicks"),
             F.count_if(F.col("late")).alias("late_rows"),

@@ -65,3 +65,10 @@ def test_files_that_wait_are_taken_in_one_batch(spark, landing):
         _land(df, folder, [d])
     J.ingest_stream(spark, folder, out)
     assert [r["batch"] for r in spark.read.parquet(f"{out}/typed").select("batch").distinct().collect()] == [0]
+
+
+def test_hourly_rates_look_for_copies_in_few_columns(spark, sf0001, tmp_path, monkeypatch):
+    compared, unique = [], J.R.one_copy_per_key
+    monkeypatch.setattr(J.R, "one_copy_per_key", lambda df, *args: compared.append(df.columns) or unique(df, *args))
+    J.hourly_ctr_stream(spark, sf0001, str(tmp_path / "hourly"))
+    assert compared and all(set(c) == {"id", "click", "received_at", "hour_start"} for c in compared)
