@@ -115,3 +115,10 @@ def test_mixed_slots_and_their_background(spark, sf0001):
     for r in explanations.explainer_background(spark, sf0001).collect():
         assert r["mean"] == pytest.approx(chosen[r["slot_name"]].mean())
         assert r["scale"] == pytest.approx(chosen[r["slot_name"]].std(ddof=0) or 1.0)
+
+
+@pytest.mark.parametrize("job", [Fe.indexed_features, Fe.hybrid_features, Fe.mixed_features])
+def test_feature_jobs_find_copies_once(spark, sf0001, job):
+    # Encoders and encoding both read the stored rows, one per id, and not the impressions again.
+    files = job(spark, sf0001).inputFiles()
+    assert files and not any("ad_impressions" in f for f in files)
