@@ -76,6 +76,24 @@ def test_values_that_differ_only_in_case_have_their_own_slots(spark):
     assert by_name[f"onehot__{column}_ab"] == by_name[f"onehot__{column}_AB"] == 50
 
 
+def test_many_slots_stay_compiled_code(spark, sf0001, tmp_path):
+    # Every narrow column with 100 values, the most that capping leaves.
+    rows = spark.read.parquet(f"{sf0001}/ad_impressions.parquet").limit(1).drop("id", "click", "hour", *Fe.LOW_CARDINALITY)
+    rows = rows.crossJoin(spark.range(4000).withColumnRenamed("id", "n")).select(
+        F.col("n").cast("string").alias("id"), (F.col("n") % 2).cast("tinyint").alias("click"), F.lit("14102100").alias("hour"),
+        *[(F.col("n") % 100).cast(Fe.read_impressions(spark, sf0001).schema[c].dataType).alias(c) for c in Fe.LOW_CARDINALITY],
+        *rows.columns)
+    rows.write.parquet(f"{tmp_path}/ad_impressions.parquet")
+    # Without its fallback, Spark fails where the code of a stage is too long to compile.
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        for job in (Fe.hybrid_features, Fe.mixed_features):
+            slots = job(spark, str(tmp_path)).where("value = 1.0 and slot_name like '%C15%'")
+            assert slots.select("id").distinct().count() == slots.count() == 4000
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+
+
 def test_assembled_slots_are_the_category_indices(spark, sf0001):
     slots = Fe.assemble_features(spark, sf0001).where(F.col("slot_name").isin(*Fe.LOW_CARDINALITY)).select(
         "id", "slot_name", F.col("value").cast("long").alias("value")).distinct()
