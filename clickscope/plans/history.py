@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickscope.operators.encoding import BROADCAST_VALUES
 from clickscope.operators.prepare import one_copy_per_key, split_valid
 from clickscope.plans.preparation import run_name
 from clickscope.plans.profiling import EVENT_TS_SQL
@@ -34,27 +35,41 @@ def with_history(rows: DataFrame, columns: Sequence[str] = HISTORY_COLUMNS) -> D
     ``received_at`` both lie before. Null is a value like any other; without history both counts are 0.
     """
     known = hour_number(F.greatest("event_ts", "received_at")) + 1
-    values = F.array(*[F.struct(F.lit(n).alias("place"), value_key(F.col(c)).alias("value")) for n, c in enumerate(columns)])
-    long = rows.select("id", "click", hour_number(F.col("event_ts")).alias("hour"), known.alias("known"), F.inline(values))
-    landed = long.groupBy("place", "value", F.col("known").alias("hour")).agg(
-        F.count("*").alias("impressions"), F.sum("click").alias("clicks"))
-    asked = long.select("place", "value", "hour").distinct().withColumns(
-        {"impressions": F.lit(0).cast("long"), "clicks": F.lit(0).cast("long")})
+    keyed = rows.select("id", "click", "event_ts", hour_number(F.col("event_ts")).alias("hour"), known.alias("known"),
+                        *[value_key(F.col(c)).alias(f"value_{n}") for n, c in enumerate(columns)])
+    values = F.array(*[F.struct(F.lit(n).alias("place"), F.col(f"value_{n}").alias("value")) for n in range(len(columns))])
+    # A row counts for its values when it is known, and asks for their totals in its own hour.
+    none = F.lit(0).cast("long")
+    moments = F.array(
+        F.struct(F.col("known").alias("hour"), F.lit(1).cast("long").alias("impressions"), F.col("click").cast("long").alias("clicks")),
+        F.struct("hour", none.alias("impressions"), none.alias("clicks")))
+    long = keyed.select(moments.alias("moments"), F.inline(values)).select("place", "value", F.inline("moments"))
     so_far = Window.partitionBy("place", "value").orderBy("hour")
-    totals = landed.unionByName(asked).groupBy("place", "value", "hour").agg(
+    path = f"{job_dir(rows.sparkSession, 'history_totals')}/totals"
+    long.groupBy("place", "value", "hour").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")).select(
-        "place", "value", "hour", *[F.sum(c).over(so_far).alias(c) for c in ("impressions", "clicks")])
-    found = long.select("id", "place", "value", "hour").join(totals, ["place", "value", "hour"]).groupBy("id").agg(*[
-        F.max(F.when(F.col("place") == n, F.col(kind))).alias(f"{c}_{kind}")
-        for n, c in enumerate(columns) for kind in ("impressions", "clicks")])
-    return rows.select("id", "click", "event_ts").join(found, "id")
+        "place", "value", "hour", *[F.sum(c).over(so_far).alias(c) for c in ("impressions", "clicks")]).write.parquet(path)
+    totals = rows.sparkSession.read.parquet(path)
+    # One row per column.
+    sizes = {r["place"]: r["count"] for r in totals.groupBy("place").count().collect()}
+    found = keyed.drop("known")
+    for n, c in enumerate(columns):
+        own = totals.where(F.col("place") == n).select(
+            F.col("value").alias(f"value_{n}"), "hour", *[F.col(kind).alias(f"{c}_{kind}") for kind in ("impressions", "clicks")])
+        # Rows only move for columns with very many values.
+        own = F.broadcast(own) if sizes.get(n, 0) <= BROADCAST_VALUES else own
+        found = found.join(own, [f"value_{n}", "hour"]).drop(f"value_{n}")
+    return found.drop("hour")
 
 
 def history_features(spark: SparkSession, table_dir: str) -> DataFrame:
     """Training rows with the past impressions and clicks of their site, app, device and ad, stored by event day."""
     good, _ = split_valid(read_impressions(spark, table_dir))
     out = f"{job_dir(spark, 'history_features', run_name(table_dir))}/rows"
-    rows = with_history(one_copy_per_key(good))
+    # Stored without copies, since counting values and looking them up each read the rows.
+    clean = f"{job_dir(spark, 'history_rows')}/rows"
+    one_copy_per_key(good.select("id", "click", "event_ts", "received_at", *HISTORY_COLUMNS)).write.parquet(clean)
+    rows = with_history(spark.read.parquet(clean))
     rows.withColumn("event_date", F.to_date("event_ts")).write.mode("overwrite").partitionBy("event_date").parquet(out)
     return spark.read.parquet(out).select(*rows.columns)
 
